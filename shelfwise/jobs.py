@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import reports
-from shelfwise.sources.tables import read_table
+from shelfwise.plans import catalog_load, checks, clean, feed, reports, star
+from shelfwise.session import work_folder
+from shelfwise.sources.tables import TableStore, read_table, table_path
 
 
 def _star(spark: SparkSession, data_dir: str):
@@ -73,3 +74,205 @@ def category_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_median_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     dim_category, _, fact_book = _star(spark, data_dir)
     return reports.approx_price_median_per_category(dim_category, fact_book)
+
+
+# -- cleaning and feed analyses ---------------------------------------------------
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "product_records")
+
+
+def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.clean_products(_records(spark, data_dir))
+
+
+def reject_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.reject_bad_records(_records(spark, data_dir))
+
+
+def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.reject_reason_summary(_records(spark, data_dir))
+
+
+def parse_rating_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.parse_rating_words(_records(spark, data_dir))
+
+
+def parse_stock_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.parse_stock_texts(_records(spark, data_dir))
+
+
+def parse_price_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.parse_price_texts(_records(spark, data_dir))
+
+
+def parse_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.parse_review_counts(_records(spark, data_dir))
+
+
+def feed_books_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_books_per_category(_records(spark, data_dir))
+
+
+def approx_books_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.approx_books_per_category(_records(spark, data_dir))
+
+
+def dedupe_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.dedupe_feed_records(_records(spark, data_dir))
+
+
+def feed_novelty_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_novelty_per_category(_records(spark, data_dir),
+                                          read_table(spark, data_dir, "catalog_book"))
+
+
+def feed_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_price_history(_records(spark, data_dir))
+
+
+def ignored_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.ignored_price_changes(_records(spark, data_dir),
+                                      read_table(spark, data_dir, "catalog_book"))
+
+
+def case_variant_category_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.case_variant_category_names(_records(spark, data_dir),
+                                            read_table(spark, data_dir, "catalog_category"))
+
+
+def validate_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads the feed with the schema stored in its files, so a mismatch fails before any row."""
+    return feed.validate_feed_schema(spark.read.parquet(table_path(data_dir, "product_records")))
+
+
+# -- catalogue loads ----------------------------------------------------------------
+def _catalog_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """A new catalogue store layered on the catalogue tables of ``data_dir``."""
+    return TableStore(spark, work_folder(spark, "catalog"), seed=data_dir)
+
+
+def _star_store(spark: SparkSession, data_dir: str) -> TableStore:
+    return TableStore(spark, work_folder(spark, "star"), seed=data_dir)
+
+
+def _catalog_load(spark: SparkSession, data_dir: str) -> catalog_load.CatalogLoad:
+    return catalog_load.CatalogLoad(
+        _records(spark, data_dir),
+        *[read_table(spark, data_dir, t) for t in catalog_load.CATALOG_TABLES])
+
+
+def _write_and_read(store: TableStore, rows: DataFrame, table: str, load_id: str) -> DataFrame:
+    store.ensure(table)
+    store.write_load(rows, table, load_id)
+    return store.read_load(table, load_id)
+
+
+def load_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New categories of the feed, appended to the category table."""
+    load = _catalog_load(spark, data_dir)
+    return _write_and_read(_catalog_store(spark, data_dir), load.categories,
+                           "catalog_category", "records")
+
+
+def load_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New books of the feed, appended to the book table."""
+    load = _catalog_load(spark, data_dir)
+    return _write_and_read(_catalog_store(spark, data_dir), load.books, "catalog_book",
+                           "records")
+
+
+def load_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New book-category pairs of the feed, appended to the bridge table."""
+    load = _catalog_load(spark, data_dir)
+    return _write_and_read(_catalog_store(spark, data_dir), load.pairs,
+                           "catalog_book_category", "records")
+
+
+def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_load.assign_keys(clean.clean_products(_records(spark, data_dir)),
+                                    read_table(spark, data_dir, "catalog_book"))
+
+
+def ingest_catalog_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the record feed into a copy-free layer over the given catalogue."""
+    store = _catalog_store(spark, data_dir)
+    return catalog_load.ingest_records(store, _records(spark, data_dir), "records")
+
+
+# -- star loads ---------------------------------------------------------------------
+def _catalog(spark: SparkSession, data_dir: str):
+    return [read_table(spark, data_dir, t) for t in catalog_load.CATALOG_TABLES]
+
+
+def load_dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = star.load_dim_category(read_table(spark, data_dir, "catalog_category"),
+                                  read_table(spark, data_dir, "dim_category"))
+    return _write_and_read(_star_store(spark, data_dir), rows, "dim_category", "star")
+
+
+def load_dim_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = star.load_dim_book(read_table(spark, data_dir, "catalog_book"),
+                              read_table(spark, data_dir, "dim_book"))
+    return _write_and_read(_star_store(spark, data_dir), rows, "dim_book", "star")
+
+
+def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New facts against the dimensions as they are (load the dimensions first)."""
+    _, book, bridge = _catalog(spark, data_dir)
+    dim_category, dim_book, fact_book = _star(spark, data_dir)
+    rows = star.load_fact(book, bridge, dim_category, dim_book, fact_book)
+    return _write_and_read(_star_store(spark, data_dir), rows, "fact_book", "star")
+
+
+def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.build_star(TableStore(spark, data_dir), _star_store(spark, data_dir), "star")
+
+
+def build_star_append_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.build_star(TableStore(spark, data_dir), _star_store(spark, data_dir), "star",
+                           on_rerun="append")
+
+
+def rebuild_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.rebuild_star(TableStore(spark, data_dir), work_folder(spark, "star-versions"),
+                             "v1")
+
+
+def refresh_catalog_and_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed merge into the catalogue, then the star load from the updated catalogue."""
+    catalog = _catalog_store(spark, data_dir)
+    catalog_load.ingest_records(catalog, _records(spark, data_dir), "records")
+    return star.build_star(catalog, _star_store(spark, data_dir), "star")
+
+
+# -- checks ---------------------------------------------------------------------------
+def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_integrity(*_catalog(spark, data_dir))
+
+
+def check_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_star_integrity(*_star(spark, data_dir))
+
+
+def books_without_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, book, bridge = _catalog(spark, data_dir)
+    return checks.books_without_category(book, bridge)
+
+
+def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.title_collisions(read_table(spark, data_dir, "catalog_book"))
+
+
+def duplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.duplicate_facts(read_table(spark, data_dir, "fact_book"))
+
+
+def stale_star_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, dim_book, fact_book = _star(spark, data_dir)
+    return checks.stale_star_measures(read_table(spark, data_dir, "catalog_book"), dim_book,
+                                      fact_book)
+
+
+def catalog_star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.catalog_star_reconciliation(*_catalog(spark, data_dir),
+                                              *_star(spark, data_dir))
