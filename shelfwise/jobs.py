@@ -9,8 +9,9 @@ session's checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.plans import catalog_load, checks, clean, feed, reports, star
+from shelfwise.plans import catalog_load, checks, clean, crawl, feed, reports, star
 from shelfwise.session import work_folder
 from shelfwise.sources.tables import TableStore, read_table, table_path
 
@@ -276,3 +277,74 @@ def stale_star_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.catalog_star_reconciliation(*_catalog(spark, data_dir),
                                               *_star(spark, data_dir))
+
+
+# -- crawl extraction -----------------------------------------------------------------
+def _crawl_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "crawl_pages")
+
+
+def _crawl(spark: SparkSession, data_dir: str) -> crawl.Crawl:
+    return crawl.Crawl(_crawl_pages(spark, data_dir))
+
+
+def page_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawl.page_decode(_crawl_pages(spark, data_dir))
+
+
+def page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawl.page_titles(_crawl_pages(spark, data_dir))
+
+
+def extract_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _crawl(spark, data_dir).category_links()
+
+
+def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _crawl(spark, data_dir).follow_pagination()
+
+
+def pagination_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _crawl(spark, data_dir).pagination_anomalies()
+
+
+def extract_product_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _crawl(spark, data_dir).product_links()
+
+
+def page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _crawl(spark, data_dir).page_lookup()
+
+
+def extract_product_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _crawl(spark, data_dir).product_fields()
+
+
+def pivot_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _crawl(spark, data_dir).pivot_attributes()
+
+
+def category_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _crawl(spark, data_dir).category_name_conflicts()
+
+
+def crawl_coverage_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _crawl(spark, data_dir).coverage_per_site()
+
+
+def page_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _crawl(spark, data_dir).page_depth()
+
+
+def unreachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _crawl(spark, data_dir).unreachable_pages(_crawl_pages(spark, data_dir))
+
+
+def ingest_catalog_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl the stored pages into records and merge them into the catalogue in crawl order."""
+    records = _crawl(spark, data_dir).product_records()
+    page_rejects = (records.where(F.col("page_reason").isNotNull())
+                    .select("url", F.col("page_reason").alias("reason")))
+    good = records.where(F.col("page_reason").isNull()).drop("page_reason")
+    return catalog_load.ingest_records(_catalog_store(spark, data_dir), good, "pages",
+                                       order=crawl.CRAWL_ORDER, extra_rejects=page_rejects)

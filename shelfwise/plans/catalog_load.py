@@ -16,43 +16,49 @@ from pyspark.sql import functions as F
 from shelfwise.operators.keys import assign_dense_keys, max_key
 from shelfwise.operators.ordering import first_by_order
 from shelfwise.plans.clean import FEED_ORDER, split_records
-from shelfwise.schemas import BOOK
+from shelfwise.schemas import BOOK, CLEAN_RECORD
 from shelfwise.sources.tables import TableStore
 
 CATALOG_TABLES = ("catalog_category", "catalog_book", "catalog_book_category")
 
 _BOOK_FIELDS = [c for c in BOOK.fieldNames() if c not in ("book_id", "upc")]
-_ORDER_KEYS = [f"_order_{c}" for c in FEED_ORDER]
 
 
-def new_categories(clean: DataFrame, catalog_category: DataFrame) -> DataFrame:
+def _order_keys(order: list[str]) -> list[str]:
+    return [f"_order_{c}" for c in order]
+
+
+def new_categories(clean: DataFrame, catalog_category: DataFrame,
+                   order: list[str] = FEED_ORDER) -> DataFrame:
     """Categories named in the records but absent from the catalogue, with new ids.
 
     The url is that of the first record in feed order (ties: smallest url);
     ids follow the first record, then the name.
     """
-    first = first_by_order(clean, ["category_name"], FEED_ORDER + ["category_url"],
+    first = first_by_order(clean, ["category_name"], order + ["category_url"],
                            ["category_url"])
     known = catalog_category.where(F.col("name").isNotNull()).select(
         F.col("name").alias("category_name"))
     fresh = first.join(known, "category_name", "left_anti")
-    keyed = assign_dense_keys(fresh, "category_id", _ORDER_KEYS + ["category_name"],
+    keyed = assign_dense_keys(fresh, "category_id", _order_keys(order) + ["category_name"],
                               start_after=max_key(catalog_category, "category_id"))
     return keyed.select("category_id", F.col("category_name").alias("name"),
                         F.col("category_url").alias("url"))
 
 
-def first_records_of_new_books(clean: DataFrame, catalog_book: DataFrame) -> DataFrame:
-    """The first record of every upc the catalogue lacks, with its feed-order position."""
-    first = first_by_order(clean, ["upc"], FEED_ORDER, _BOOK_FIELDS)
+def first_records_of_new_books(clean: DataFrame, catalog_book: DataFrame,
+                               order: list[str] = FEED_ORDER) -> DataFrame:
+    """The first record of every upc the catalogue lacks, with its position in ``order``."""
+    first = first_by_order(clean, ["upc"], order, _BOOK_FIELDS)
     known = catalog_book.where(F.col("upc").isNotNull()).select("upc")
     return first.join(known, "upc", "left_anti")
 
 
-def new_books(clean: DataFrame, catalog_book: DataFrame) -> DataFrame:
+def new_books(clean: DataFrame, catalog_book: DataFrame,
+              order: list[str] = FEED_ORDER) -> DataFrame:
     """One book per new upc from its first record; ids continue after the largest one."""
-    keyed = assign_dense_keys(first_records_of_new_books(clean, catalog_book), "book_id",
-                              _ORDER_KEYS + ["upc"],
+    keyed = assign_dense_keys(first_records_of_new_books(clean, catalog_book, order), "book_id",
+                              _order_keys(order) + ["upc"],
                               start_after=max_key(catalog_book, "book_id"))
     return keyed.select(*BOOK.fieldNames())
 
@@ -60,7 +66,7 @@ def new_books(clean: DataFrame, catalog_book: DataFrame) -> DataFrame:
 def assign_keys(clean: DataFrame, catalog_book: DataFrame) -> DataFrame:
     """New upcs with the time of their first record and their new book_id."""
     keyed = assign_dense_keys(first_records_of_new_books(clean, catalog_book), "book_id",
-                              _ORDER_KEYS + ["upc"],
+                              _order_keys(FEED_ORDER) + ["upc"],
                               start_after=max_key(catalog_book, "book_id"))
     return keyed.select("upc", F.col("_order_scraped_at").alias("first_seen"), "book_id")
 
@@ -90,15 +96,19 @@ class CatalogLoad:
     """Everything one feed batch adds to the catalogue, computed from the tables before it."""
 
     def __init__(self, records: DataFrame, catalog_category: DataFrame,
-                 catalog_book: DataFrame, catalog_book_category: DataFrame):
-        self.valid, self.rejects = split_records(records)
-        self.categories = new_categories(self.valid, catalog_category)
-        self.books = new_books(self.valid, catalog_book)
+                 catalog_book: DataFrame, catalog_book_category: DataFrame,
+                 order: list[str] = FEED_ORDER):
+        keep = tuple(c for c in order if c not in CLEAN_RECORD.fieldNames())
+        self.valid, self.rejects = split_records(records, keep)
+        self.categories = new_categories(self.valid, catalog_category, order)
+        self.books = new_books(self.valid, catalog_book, order)
         self.pairs = new_pairs(self.valid, catalog_category, catalog_book,
                                catalog_book_category, self.categories, self.books)
 
 
-def ingest_records(store: TableStore, records: DataFrame, load_id: str) -> DataFrame:
+def ingest_records(store: TableStore, records: DataFrame, load_id: str,
+                   order: list[str] = FEED_ORDER,
+                   extra_rejects: DataFrame | None = None) -> DataFrame:
     """Merge a record feed into the catalogue kept in ``store``; returns every book after it.
 
     Each write replaces this load's own partition and is recorded as a
@@ -107,9 +117,11 @@ def ingest_records(store: TableStore, records: DataFrame, load_id: str) -> DataF
     New rows are computed against the tables without this load's rows.
     """
     store.ensure(*CATALOG_TABLES, "rejects")
-    load = CatalogLoad(records, *[store.read(t, exclude_load=load_id) for t in CATALOG_TABLES])
+    load = CatalogLoad(records, *[store.read(t, exclude_load=load_id) for t in CATALOG_TABLES],
+                       order=order)
+    rejects = load.rejects if extra_rejects is None else extra_rejects.unionByName(load.rejects)
     done = store.completed_steps(load_id)
-    steps = [("rejects", load.rejects), ("catalog_category", load.categories),
+    steps = [("rejects", rejects), ("catalog_category", load.categories),
              ("catalog_book", load.books), ("catalog_book_category", load.pairs)]
     for table, rows in steps:
         if table not in done:

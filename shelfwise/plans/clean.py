@@ -45,10 +45,13 @@ def reject_reason(upc: Column, title: Column, availability: Column, price_text:
     return reason
 
 
-def typed_records(records: DataFrame) -> DataFrame:
-    """Every record with its typed fields and ``reason`` (NULL for a valid record)."""
+def typed_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every record with its typed fields and ``reason`` (NULL for a valid record).
+
+    ``keep`` names extra input columns to carry through unchanged.
+    """
     return records.select(
-        "url", "category_name", "category_url", "category_pos", "page_no", "item_pos",
+        *keep, "url", "category_name", "category_url", "category_pos", "page_no", "item_pos",
         "scraped_at", "upc", "title", "description",
         price_amount(F.col("price_text")).alias("price_no_tax"),
         price_amount(F.col("tax_text")).alias("tax"),
@@ -73,10 +76,10 @@ def reject_bad_records(records: DataFrame) -> DataFrame:
             .select("url", "scraped_at", "upc", "reason"))
 
 
-def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_records(records: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(valid typed records, rejects as ``url, reason``) from one typing pass."""
-    typed = typed_records(records)
-    valid = typed.where(F.col("reason").isNull()).select(*CLEAN_RECORD.fieldNames())
+    typed = typed_records(records, keep)
+    valid = typed.where(F.col("reason").isNull()).select(*keep, *CLEAN_RECORD.fieldNames())
     rejects = typed.where(F.col("reason").isNotNull()).select("url", "reason")
     return valid, rejects
 
