@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans import catalog_load, checks, clean, crawl, feed, reports, star
+from shelfwise.schemas import CRAWL_PAGES, PRODUCT_RECORDS
 from shelfwise.session import work_folder
+from shelfwise.streaming import feed_streams, page_streams
+from shelfwise.streaming.sinks import stream_files
 from shelfwise.sources.tables import TableStore, read_table, table_path
 
 
@@ -348,3 +351,38 @@ def ingest_catalog_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     good = records.where(F.col("page_reason").isNull()).drop("page_reason")
     return catalog_load.ingest_records(_catalog_store(spark, data_dir), good, "pages",
                                        order=crawl.CRAWL_ORDER, extra_rejects=page_rejects)
+
+
+# -- streams ---------------------------------------------------------------------------
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_files(spark, data_dir, PRODUCT_RECORDS, file_glob="product_records.parquet")
+
+
+def stream_books_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_folder(spark, "stream-books")
+    feed_streams.start_books_per_category(_feed_stream(spark, data_dir), f"{work}/out",
+                                          f"{work}/checkpoint")
+    return feed_streams.books_per_category_result(spark, f"{work}/out")
+
+
+def stream_hourly_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_folder(spark, "stream-hourly")
+    feed_streams.start_hourly_category_counts(_feed_stream(spark, data_dir), f"{work}/out",
+                                              f"{work}/checkpoint")
+    return feed_streams.hourly_category_counts_result(spark, f"{work}/out")
+
+
+def stream_record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_folder(spark, "stream-ingest")
+    catalog_book = read_table(spark, data_dir, "catalog_book")
+    feed_streams.start_record_ingest(_feed_stream(spark, data_dir), catalog_book,
+                                     f"{work}/books", f"{work}/rejects", f"{work}/checkpoint")
+    return feed_streams.record_ingest_result(spark, catalog_book, f"{work}/books")
+
+
+def stream_detail_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_folder(spark, "stream-details")
+    fetches = stream_files(spark, data_dir, CRAWL_PAGES, file_glob="crawl_pages.parquet")
+    page_streams.start_detail_extraction(fetches, f"{work}/good", f"{work}/rejects",
+                                         f"{work}/checkpoint")
+    return page_streams.detail_extraction_result(spark, f"{work}/good", f"{work}/rejects")
