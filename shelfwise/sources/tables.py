@@ -56,13 +56,16 @@ class TableStore:
     def _store_schema(self, name: str) -> StructType:
         return StructType(TABLES[name].fields + [StructField(LOAD_COLUMN, StringType(), True)])
 
-    def exists(self, name: str) -> bool:
+    def _readable(self, path: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.parquet(path).schema
             return True
         except AnalysisException:
             return False
 
+    def exists(self, name: str) -> bool:
+        return self._readable(self.path(name))
+
     def ensure(self, *names: str) -> None:
         """Create each table, empty, if it does not exist yet."""
         for name in names:
@@ -75,7 +78,7 @@ class TableStore:
         """All rows of a table: seed rows plus every load, optionally minus one load."""
         columns = TABLES[name].fieldNames()
         parts = []
-        if self.seed is not None:
+        if self.seed is not None and self._readable(table_path(self.seed, name)):
             parts.append(read_table(self.spark, self.seed, name))
         if self.exists(name):
             stored = self.spark.read.schema(self._store_schema(name)).parquet(self.path(name))
