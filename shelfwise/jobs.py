@@ -386,3 +386,7 @@ def stream_detail_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     page_streams.start_detail_extraction(fetches, f"{work}/good", f"{work}/rejects",
                                          f"{work}/checkpoint")
     return page_streams.detail_extraction_result(spark, f"{work}/good", f"{work}/rejects")
+
+
+def star_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.star_reports(*_star(spark, data_dir))

@@ -312,3 +312,31 @@ def approx_price_median_per_category(dim_category: DataFrame, fact_book: DataFra
     return (dim_category.select("category_key", F.col("name").alias("category_name"))
             .join(stats, "category_key")
             .select("category_key", "category_name", "priced_facts", "median_price"))
+
+
+def star_reports(dim_category: DataFrame, dim_book: DataFrame,
+                 fact_book: DataFrame) -> DataFrame:
+    """The seven fixed answers of the report script, in sequence, as one table.
+
+    One row per answer row: ``question`` (1-7), ``position`` inside that answer
+    and the answer row as JSON text.
+    """
+    answers = [
+        category_count(dim_category),
+        books_per_category(dim_category, fact_book),
+        most_expensive_title(dim_book, fact_book),
+        multi_category_titles(dim_book, fact_book).orderBy("title"),
+        cheapest_per_category(dim_category, dim_book, fact_book),
+        price_vs_category_avg(dim_category, dim_book, fact_book),
+        top_revenue_per_category(dim_category, dim_book, fact_book),
+    ]
+    parts = []
+    for question, answer in enumerate(answers, start=1):
+        row = F.to_json(F.struct(*answer.columns))
+        parts.append(answer.select(row.alias("answer"))
+                     .withColumn("position", F.monotonically_increasing_id())
+                     .select(F.lit(question).alias("question"), "position", "answer"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
