@@ -140,8 +140,7 @@ class Crawl:
                     .withColumn("next_url", F.when(F.col("ok") & F.col("next_href").isNotNull(),
                                                    F.concat("_dir", "next_href")))
                     .withColumn("repeat_stop", F.coalesce(
-                        F.array_contains("_seen", F.col("next_url")), F.lit(False)))
-                    .checkpoint(eager=True))
+                        F.array_contains("_seen", F.col("next_url")), F.lit(False))))
             steps.append(step.select("site", "link_pos", "page_no", "url", "fetched",
                                      "repeat_stop", "next_url"))
             frontier = (step.where(F.col("next_url").isNotNull() & ~F.col("repeat_stop"))
@@ -305,18 +304,20 @@ class Crawl:
         frontier = (stored.where(F.col("url") == F.col("site"))
                     .select("url", "site", F.lit(0).alias("depth")))
         frontier = frontier.checkpoint(eager=True)
-        reached = frontier
+        levels = [frontier]
         depth = 0
         while not frontier.isEmpty():
             depth += 1
-            nxt = (frontier.join(edges.withColumnRenamed("src", "url"), ["url", "site"])
-                   .select(F.col("dst").alias("url"), "site").distinct()
-                   .join(stored, ["url", "site"], "left_semi")
-                   .join(reached.select("url"), "url", "left_anti")
-                   .withColumn("depth", F.lit(depth)))
-            frontier = nxt.checkpoint(eager=True)
-            reached = reached.unionByName(frontier).checkpoint(eager=True)
-        return reached.select("url", "site", F.col("depth").cast("int"))
+            reached = reduce(DataFrame.unionByName, levels).select("url")
+            frontier = (frontier.join(edges.withColumnRenamed("src", "url"), ["url", "site"])
+                        .select(F.col("dst").alias("url"), "site").distinct()
+                        .join(stored, ["url", "site"], "left_semi")
+                        .join(reached, "url", "left_anti")
+                        .withColumn("depth", F.lit(depth))
+                        .checkpoint(eager=True))
+            levels.append(frontier)
+        return (reduce(DataFrame.unionByName, levels)
+                .select("url", "site", F.col("depth").cast("int")))
 
     def unreachable_pages(self, crawl_pages: DataFrame) -> DataFrame:
         """Stored urls that no link path from a home page reaches."""
