@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans import catalog_load, checks, clean, crawl, feed, reports, star
-from shelfwise.schemas import CRAWL_PAGES, PRODUCT_RECORDS
+from shelfwise.schemas import BOOK, CRAWL_PAGES, PRODUCT_RECORDS
 from shelfwise.session import work_folder
 from shelfwise.streaming import feed_streams, page_streams
 from shelfwise.streaming.sinks import stream_files
-from shelfwise.sources.tables import TableStore, read_table, table_path
+from shelfwise.sources.tables import TableStore, read_table, table_path, write_table
 
 
 def _star(spark: SparkSession, data_dir: str):
@@ -390,3 +390,10 @@ def stream_detail_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.star_reports(*_star(spark, data_dir))
+
+
+def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the book table to an empty folder and read it back with its declared schema."""
+    folder = f"{work_folder(spark, 'roundtrip')}/catalog_book.parquet"
+    write_table(read_table(spark, data_dir, "catalog_book"), folder, mode="append")
+    return spark.read.schema(BOOK).parquet(folder)

@@ -168,3 +168,16 @@ def test_integrity_finds_seeded_violations(spark):
     assert ("catalog_category", "too_long", "x" * 300) in found
     clean_report = checks.check_integrity(cat, book, bridge).collect()
     assert clean_report == []
+
+
+def test_table_roundtrip_keeps_rows_types_and_nulls(spark, odd_dir):
+    from shelfwise.schemas import BOOK
+    from shelfwise.sources.tables import write_table
+    books = read_table(spark, odd_dir, "catalog_book")
+    folder = tempfile.mkdtemp(prefix="shelfwise-roundtrip-") + "/catalog_book.parquet"
+    write_table(books, folder, mode="append")
+    back = spark.read.schema(BOOK).parquet(folder)
+    assert back.schema == BOOK or [f.dataType for f in back.schema] == [f.dataType for f in BOOK]
+    assert as_multiset(back.collect()) == as_multiset(books.collect())
+    write_table(books, folder, mode="append")
+    assert spark.read.schema(BOOK).parquet(folder).count() == 2 * books.count()
