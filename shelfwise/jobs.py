@@ -167,7 +167,7 @@ def _catalog_load(spark: SparkSession, data_dir: str) -> catalog_load.CatalogLoa
 
 def _write_and_read(store: TableStore, rows: DataFrame, table: str, load_id: str) -> DataFrame:
     store.ensure(table)
-    store.write_load(rows, table, load_id)
+    store.mark_done(load_id, table, store.write_load(rows, table, load_id))
     return store.read_load(table, load_id)
 
 

@@ -125,8 +125,7 @@ def ingest_records(store: TableStore, records: DataFrame, load_id: str,
              ("catalog_book", load.books), ("catalog_book_category", load.pairs)]
     for table, rows in steps:
         if table not in done:
-            store.write_load(rows, table, load_id)
-            store.mark_done(load_id, table)
+            store.mark_done(load_id, table, store.write_load(rows, table, load_id))
     return store.read("catalog_book")
 
 

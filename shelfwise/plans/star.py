@@ -10,6 +10,8 @@ row again on each run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,8 +118,7 @@ def build_star(catalog: TableStore, star: TableStore, load_id: str,
     done = star.completed_steps(load_id)
     for table in STAR_TABLES:
         if table not in done:
-            star.write_load(getattr(load, table), table, load_id)
-            star.mark_done(load_id, table)
+            star.mark_done(load_id, table, star.write_load(getattr(load, table), table, load_id))
     return star.read("fact_book")
 
 
@@ -139,22 +140,24 @@ def rebuild_star_facts(catalog_category: DataFrame, catalog_book: DataFrame,
 
 
 def rebuild_star(catalog: TableStore, target_root: str, version: str) -> DataFrame:
-    """Write a fresh star under ``<target_root>/<version>`` and then point ``current`` at it.
+    """Write a fresh star under a new ``<target_root>/<version>-<uuid>`` folder, then point at it.
 
-    Readers follow the ``current`` pointer, which is written only after all three
-    tables are complete, so they never see a half-built star.
+    Readers follow the newest entry of ``current``, which is appended only after
+    all three tables are complete, so they never see a half-built star.
     """
     tables = rebuild_star_facts(*[catalog.read(t) for t in ("catalog_category", "catalog_book",
                                                             "catalog_book_category")])
-    location = f"{target_root.rstrip('/')}/{version}"
+    location = f"{target_root.rstrip('/')}/{version}-{uuid.uuid4().hex}"
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{location}/{name}.parquet")
+        df.write.mode("errorifexists").parquet(f"{location}/{name}.parquet")
     spark = catalog.spark
-    spark.createDataFrame([(location,)], "location STRING").write.mode("overwrite").parquet(
-        f"{target_root.rstrip('/')}/current")
+    pointer = spark.createDataFrame([(location,)], "location STRING").withColumn(
+        "written_at", F.current_timestamp())
+    pointer.write.mode("append").parquet(f"{target_root.rstrip('/')}/current")
     return spark.read.parquet(f"{current_star_location(spark, target_root)}/fact_book.parquet")
 
 
 def current_star_location(spark, target_root: str) -> str:
     """The folder of the star that ``current`` points at."""
-    return spark.read.parquet(f"{target_root.rstrip('/')}/current").first().location
+    pointers = spark.read.parquet(f"{target_root.rstrip('/')}/current")
+    return pointers.orderBy(F.col("written_at").desc(), F.col("location").desc()).first().location

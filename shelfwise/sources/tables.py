@@ -2,15 +2,18 @@
 
 Input tables live as ``<root>/<name>.parquet`` (a file or a folder of part
 files).  A :class:`TableStore` keeps the tables a job writes in the same
-layout; every load appends one ``load_id=<id>`` partition per table.  A load
-always writes its whole partition with ``overwrite``, so running it again -
-after a crash part way, or on the same inputs - replaces its own rows instead
-of adding more.  A store may sit on top of a read-only *seed* folder holding
-the tables as they were before the first load.
+layout; every load writes its rows of a table into a new
+``load_id=<id>/attempt=<uuid>`` folder and then records that attempt in an
+append-only progress log.  Readers see only recorded attempts, so rows of an
+attempt cut short by a crash stay invisible and nothing is ever deleted; a
+restart writes a new attempt.  A store may sit on top of a read-only *seed*
+folder holding the tables as they were before the first load.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -19,6 +22,10 @@ from pyspark.errors import AnalysisException
 from shelfwise.schemas import TABLES
 
 LOAD_COLUMN = "load_id"
+ATTEMPT_COLUMN = "attempt"
+PROGRESS = StructType([StructField(LOAD_COLUMN, StringType(), True),
+                       StructField("step", StringType(), True),
+                       StructField(ATTEMPT_COLUMN, StringType(), True)])
 
 
 def table_path(root: str, name: str) -> str:
@@ -54,7 +61,8 @@ class TableStore:
         return table_path(self.root, name)
 
     def _store_schema(self, name: str) -> StructType:
-        return StructType(TABLES[name].fields + [StructField(LOAD_COLUMN, StringType(), True)])
+        return StructType(TABLES[name].fields + [StructField(LOAD_COLUMN, StringType(), True),
+                                                 StructField(ATTEMPT_COLUMN, StringType(), True)])
 
     def _readable(self, path: str) -> bool:
         try:
@@ -71,7 +79,8 @@ class TableStore:
         for name in names:
             if not self.exists(name):
                 empty = self.spark.createDataFrame([], TABLES[name])
-                empty.write.mode("overwrite").parquet(f"{self.path(name)}/{LOAD_COLUMN}=created")
+                empty.write.mode("errorifexists").parquet(
+                    f"{self.path(name)}/{LOAD_COLUMN}=created/{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
 
     # -- reads ------------------------------------------------------------
     def read(self, name: str, exclude_load: str | None = None) -> DataFrame:
@@ -81,7 +90,7 @@ class TableStore:
         if self.seed is not None and self._readable(table_path(self.seed, name)):
             parts.append(read_table(self.spark, self.seed, name))
         if self.exists(name):
-            stored = self.spark.read.schema(self._store_schema(name)).parquet(self.path(name))
+            stored = self._committed_rows(name)
             if exclude_load is not None:
                 stored = stored.where(F.col(LOAD_COLUMN) != F.lit(exclude_load))
             parts.append(stored.select(*columns))
@@ -92,30 +101,44 @@ class TableStore:
             out = out.unionByName(part)
         return out
 
-    def read_load(self, name: str, load_id: str) -> DataFrame:
+    def _committed_rows(self, name: str) -> DataFrame:
         stored = self.spark.read.schema(self._store_schema(name)).parquet(self.path(name))
+        attempts = (self._progress().where(F.col("step") == F.lit(name))
+                    .select(LOAD_COLUMN, ATTEMPT_COLUMN))
+        return stored.join(attempts, [LOAD_COLUMN, ATTEMPT_COLUMN], "left_semi")
+
+    def read_load(self, name: str, load_id: str) -> DataFrame:
+        stored = self._committed_rows(name)
         return stored.where(F.col(LOAD_COLUMN) == F.lit(load_id)).select(*TABLES[name].fieldNames())
 
     # -- writes -----------------------------------------------------------
-    def write_load(self, df: DataFrame, name: str, load_id: str) -> None:
-        """Write ``df`` as the whole of this load's partition of ``name``."""
-        df.select(*TABLES[name].fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path(name)}/{LOAD_COLUMN}={load_id}")
+    def write_load(self, df: DataFrame, name: str, load_id: str) -> str:
+        """Write ``df`` as a new attempt of this load's rows of ``name``; returns the attempt."""
+        attempt = uuid.uuid4().hex
+        df.select(*TABLES[name].fieldNames()).write.mode("errorifexists").parquet(
+            f"{self.path(name)}/{LOAD_COLUMN}={load_id}/{ATTEMPT_COLUMN}={attempt}")
+        return attempt
 
     # -- progress ---------------------------------------------------------
     def _progress_path(self) -> str:
         return f"{self.root}/_progress"
 
-    def completed_steps(self, load_id: str) -> set[str]:
-        """Steps of a load that finished, as recorded by :meth:`mark_done`."""
+    def _progress(self) -> DataFrame:
+        """One recorded attempt per (load, step): the first recorded, if a step was redone."""
         try:
-            done = self.spark.read.parquet(self._progress_path())
+            log = self.spark.read.schema(PROGRESS).parquet(self._progress_path())
+            log.schema
         except AnalysisException:
-            return set()
-        rows = done.where(F.col(LOAD_COLUMN) == F.lit(load_id)).select("step").distinct().collect()
+            log = self.spark.createDataFrame([], PROGRESS)
+        return log.groupBy(LOAD_COLUMN, "step").agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+
+    def completed_steps(self, load_id: str) -> set[str]:
+        """Steps of a load that finished, as recorded by :meth:`mark_done`."""
+        rows = self._progress().where(F.col(LOAD_COLUMN) == F.lit(load_id)).select("step").collect()
         return {row.step for row in rows}
 
-    def mark_done(self, load_id: str, step: str) -> None:
-        marker = self.spark.createDataFrame([(step,)], "step STRING")
-        marker.write.mode("overwrite").parquet(
-            f"{self._progress_path()}/{LOAD_COLUMN}={load_id}/step_name={step}")
+    def mark_done(self, load_id: str, step: str, attempt: str) -> None:
+        """Record that ``attempt`` holds the complete rows of ``step`` for this load."""
+        marker = self.spark.createDataFrame([(load_id, step, attempt)], PROGRESS)
+        marker.write.mode("errorifexists").parquet(
+            f"{self._progress_path()}/entry={uuid.uuid4().hex}")

@@ -1,18 +1,21 @@
 """Stream sources and exactly-once folder sinks.
 
-A micro-batch sink writes batch ``n`` to ``<folder>/batch_id=n`` with
-``overwrite``.  When a restarted query replays a batch (the checkpoint
-records it as planned but not committed), the replay replaces that batch's
-own files instead of adding rows, so the folder holds each batch once.
+A micro-batch sink writes batch ``n`` into a new folder
+``<folder>/batch_id=n/attempt=<uuid>`` and then records the attempt in an
+append-only commit log beside it.  Readers take one recorded attempt per
+batch, so a batch that a restarted query replays is still counted once, and
+an attempt cut short before its record stays invisible.  Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -29,19 +32,31 @@ def stream_files(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder)
 
 
+COMMITS = StructType([StructField(BATCH_COLUMN, LongType(), True),
+                      StructField("attempt", StringType(), True)])
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    folder = folder.rstrip("/")
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{folder}/{BATCH_COLUMN}={batch_id}/attempt={attempt}")
+    df.sparkSession.createDataFrame([(batch_id, attempt)], COMMITS).write.mode(
+        "errorifexists").parquet(f"{folder}_commits/entry={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType,
                  before: int | None = None) -> DataFrame:
     """All rows a folder sink holds (optionally only batches before ``before``)."""
-    full = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType(), True)])
+    full = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType(), True),
+                                       StructField("attempt", StringType(), True)])
     try:
         rows = spark.read.schema(full).parquet(folder)
-        rows.schema
+        commits = spark.read.schema(COMMITS).parquet(f"{folder.rstrip('/')}_commits")
+        rows.schema, commits.schema
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], full).drop("attempt")
+    chosen = commits.groupBy(BATCH_COLUMN).agg(F.min("attempt").alias("attempt"))
+    rows = rows.join(chosen, [BATCH_COLUMN, "attempt"], "left_semi").drop("attempt")
     if before is not None:
         rows = rows.where(F.col(BATCH_COLUMN) < F.lit(before))
     return rows

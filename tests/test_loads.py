@@ -86,8 +86,8 @@ def test_restart_after_partial_writes_equals_one_run(spark, sf_small):
     stopped.ensure(*catalog_load.CATALOG_TABLES, "rejects")
     load = catalog_load.CatalogLoad(records, *[stopped.read(t) for t in
                                                catalog_load.CATALOG_TABLES])
-    stopped.write_load(load.categories, "catalog_category", "load")
-    stopped.mark_done("load", "catalog_category")
+    stopped.mark_done("load", "catalog_category",
+        stopped.write_load(load.categories, "catalog_category", "load"))
     stopped.write_load(load.books.where(F.col("book_id") % 3 == 0), "catalog_book", "load")
     catalog_load.ingest_records(stopped, records, "load")
     assert _tables(stopped) == expected
@@ -99,7 +99,7 @@ def test_star_load_rerun_adds_nothing_and_append_mode_doubles(spark):
     for name, df in (("catalog_category", cat), ("catalog_book", book),
                      ("catalog_book_category", bridge)):
         cat_store.ensure(name)
-        cat_store.write_load(df, name, "seed")
+        cat_store.mark_done("seed", name, cat_store.write_load(df, name, "seed"))
     star_store = _fresh_store(spark)
     first = as_multiset(star.build_star(cat_store, star_store, "a").collect())
     again = as_multiset(star.build_star(cat_store, star_store, "b").collect())
@@ -119,8 +119,8 @@ def test_star_restart_between_dimensions_and_facts(spark, sf_small):
     stopped.ensure(*star.STAR_TABLES)
     load = star.StarLoad(*[catalog.read(t) for t in catalog_load.CATALOG_TABLES],
                          *[stopped.read(t) for t in star.STAR_TABLES])
-    stopped.write_load(load.dim_category, "dim_category", "s")
-    stopped.mark_done("s", "dim_category")
+    stopped.mark_done("s", "dim_category",
+        stopped.write_load(load.dim_category, "dim_category", "s"))
     stopped.write_load(load.dim_book, "dim_book", "s")
     stopped.write_load(load.fact_book.where(F.col("fact_id") % 2 == 0), "fact_book", "s")
     assert as_multiset(star.build_star(catalog, stopped, "s").collect()) == expected
