@@ -229,16 +229,16 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.build_star(TableStore(spark, data_dir), _star_store(spark, data_dir), "star")
+    return star.build_star(_catalog_store(spark, data_dir), _star_store(spark, data_dir), "star")
 
 
 def build_star_append_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.build_star(TableStore(spark, data_dir), _star_store(spark, data_dir), "star",
+    return star.build_star(_catalog_store(spark, data_dir), _star_store(spark, data_dir), "star",
                            on_rerun="append")
 
 
 def rebuild_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.rebuild_star(TableStore(spark, data_dir), work_folder(spark, "star-versions"),
+    return star.rebuild_star(_catalog_store(spark, data_dir), work_folder(spark, "star-versions"),
                              "v1")
 
 

@@ -112,7 +112,7 @@ def test_star_load_rerun_adds_nothing_and_append_mode_doubles(spark):
 
 
 def test_star_restart_between_dimensions_and_facts(spark, sf_small):
-    catalog = TableStore(spark, sf_small)
+    catalog = _fresh_store(spark, seed=sf_small)
     whole = _fresh_store(spark, seed=sf_small)
     expected = as_multiset(star.build_star(catalog, whole, "s").collect())
     stopped = _fresh_store(spark, seed=sf_small)
