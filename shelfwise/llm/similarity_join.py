@@ -8,9 +8,9 @@ becomes dearer than scanning for the corpus at hand.
 
 Equal sets are joined first and take part once.  In a list, odd sketches (parities of
 token counts by bucket) estimate how far two sets differ.  Pairs that differ too much are
-left out, with a margin of six standard deviations.  Sets joined by clearly similar pairs
-need only as many pairs as keep them together.  All other pairs, and those, are then held
-against each other token by token.
+left out, with a margin of five standard deviations.  Then sets are held against each other
+token by token: first each against one that is clearly similar, then all pairs that are
+still in different groups.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -29,8 +29,9 @@ from shelfwise.session import work_folder
 # Similar: 100 * shared >= 80 * all.
 PERCENT = 80
 # Cost of reading one entry of an inverted list, in enumerated token pairs.
-SCAN_COST = 4.0
-MARGIN = 6.0
+SCAN_COST = 3.0
+# Standard deviations by which a sketch must speak against a pair, or for it.
+MARGIN = 5.0
 
 
 def missing(n):
@@ -58,8 +59,8 @@ def choose_boundary(sizes: dict[int, int], scan_cost: float = SCAN_COST) -> int:
 
 
 def odd_sketch(tokens: np.ndarray) -> bytes:
-    """Parities of token counts in buckets, about as many as there are tokens (256 to 8192)."""
-    bits = 1 << min(13, max(8, int(len(tokens) - 1).bit_length()))
+    """Parities of token counts in buckets, two to four for each token (256 to 8192)."""
+    bits = 1 << min(13, max(8, int(2 * len(tokens) - 1).bit_length()))
     return np.packbits(np.bincount((tokens >> np.uint64(40)).astype(np.int64) & (bits - 1),
                                    minlength=bits).astype(np.uint8) & 1, bitorder="little").tobytes()
 
@@ -109,68 +110,57 @@ def _fold(bits: np.ndarray, size: int) -> np.ndarray:
     return bits
 
 
-def _compare(a: np.ndarray, b: np.ndarray, na: np.ndarray, nb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether pairs of sketch rows may be similar, and whether they clearly are."""
+def _compare(a: np.ndarray, b: np.ndarray, na: int, nb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a sketch and each row of others may be of similar sets, and whether they clearly are."""
     m = 8.0 * a.shape[1]
     odd = np.bitwise_count((a ^ b).view(np.uint64)).sum(axis=1, dtype=np.int64)
-    most = (na + nb) * (100 - PERCENT) / (100 + PERCENT)
+    # Mean and variance of odd buckets when the sets differ in as many tokens as they may.
+    apart = (na + nb) * (100 - PERCENT) / (100 + PERCENT)
+    left = np.exp(-2 * apart / m)
+    mean = m / 2 * (1 - left)
+    margin = MARGIN * np.sqrt(np.maximum(m / 4 * (1 - left * left) - apart * left * left, 0)) + 1
+    return odd <= mean + margin, odd <= mean - margin
 
-    def expected(apart):
-        left = np.exp(-2 * apart / m)
-        return m / 2 * (1 - left), MARGIN * np.sqrt(m / 4 * (1 - left * left)) + 1
 
-    mean, margin = expected(most)
-    close = (odd <= mean + margin) & (100 * np.minimum(na, nb) >= PERCENT * np.maximum(na, nb))
-    return close, close & (odd <= np.maximum(mean - margin, 0))
-
-
-class _Forest:
-    def __init__(self):
-        self.parent: dict[int, int] = {}
-
-    def root(self, x: int) -> int:
-        while (up := self.parent.get(x, x)) != x:
-            self.parent[x] = self.parent.get(up, up)
-            x = up
-        return x
-
-    def join(self, a: int, b: int) -> bool:
-        a, b = self.root(a), self.root(b)
-        self.parent[max(a, b)] = min(a, b)
-        return a != b
-
-
-def _list_pairs(nodes: np.ndarray, n: np.ndarray, sketches: list[bytes]) -> list[tuple[int, int]]:
-    """Pairs of one inverted list to hold against each other."""
+def _list_pairs(nodes: np.ndarray, n: np.ndarray, sketches: list[bytes]) -> np.ndarray:
+    """Pairs of one inverted list to hold against each other: two nodes, and 1 if clearly similar."""
     order = np.lexsort([nodes, n])
     nodes, n, sketches = nodes[order], n[order], [sketches[i] for i in order]
-    bits = {}
-    forest, unclear, out = _Forest(), [], []
     reach = np.searchsorted(n, n * 100 // PERCENT, "right")
     widths = np.array([len(s) for s in sketches])
-    for i in range(len(nodes) - 1):
-        if reach[i] <= i + 1:
-            continue
-        width = len(sketches[i])
-        if width not in bits:
+    group, rows, width, first = np.arange(len(n)), None, 0, 0
+    clear_pairs, unclear, held = [], [np.zeros((0, 2), np.int64)], 0
+    for i in np.flatnonzero(reach > np.arange(len(n)) + 1).tolist():
+        if widths[i] != width:
             # Only sets of this sketch size and the next can be similar to one of this size.
-            first = int(np.searchsorted(widths, width))
-            last = int(np.searchsorted(widths, 2 * width, "right"))
-            bits[width] = first, np.concatenate([
+            width, first = widths[i], i
+            middle, last = np.searchsorted(widths, [width, 2 * width], "right")
+            rows = np.concatenate([
                 _fold(np.frombuffer(b"".join(sketches[s:e]), np.uint8).reshape(e - s, -1), width)
-                for s, e in ((first, int(np.searchsorted(widths, width, "right"))),
-                             (int(np.searchsorted(widths, width, "right")), last)) if e > s])
-        first, rows = bits[width]
-        others = slice(i + 1, reach[i])
-        close, clear = _compare(rows[i - first][None], rows[i + 1 - first:reach[i] - first], n[i], n[others])
-        for k in np.flatnonzero(close).tolist():
-            j = i + 1 + k
-            if not clear[k]:
-                unclear.append((i, j))
-            elif forest.join(i, j):
-                out.append((i, j))
-    out += [(i, j) for i, j in unclear if forest.root(i) != forest.root(j)]
-    return [(int(nodes[i]), int(nodes[j])) for i, j in out]
+                for s, e in ((i, middle), (middle, last)) if e > s])
+        close, clear = _compare(rows[i - first][None], rows[i + 1 - first:reach[i] - first],
+                                n[i], n[i + 1:reach[i]])
+        near = i + 1 + np.flatnonzero(close)
+        near, sure = near[group[near] != group[i]], i + 1 + np.flatnonzero(clear)
+        sure = sure[group[sure] != group[i]]
+        if len(sure):
+            joined, at = np.unique(group[sure], return_index=True)
+            clear_pairs += [(i, j) for j in sure[at].tolist()]
+            group[np.isin(group, joined)] = group[i]
+            near = near[group[near] != group[i]]
+        if len(near):
+            unclear.append(np.stack([np.full(len(near), i), near], axis=1))
+            held += len(near)
+        if held > 1_000_000:
+            pairs = np.concatenate(unclear)
+            unclear = [pairs[group[pairs[:, 0]] != group[pairs[:, 1]]]]
+            held = len(unclear[0]) // 2
+    pairs = np.concatenate(unclear)
+    pairs = pairs[group[pairs[:, 0]] != group[pairs[:, 1]]]
+    sure = np.array(clear_pairs, np.int64).reshape(-1, 2)
+    ends = nodes[np.concatenate([sure, pairs])]
+    ends.sort(axis=1)
+    return np.column_stack([ends, np.arange(len(ends)) < len(sure)])
 
 
 def _candidates(lists: DataFrame) -> DataFrame:
@@ -189,22 +179,21 @@ def _candidates(lists: DataFrame) -> DataFrame:
 
     def scan(batch: pd.DataFrame, bounds: np.ndarray, seen: set) -> Iterator[pd.DataFrame]:
         nodes, n, sketches = batch["node"].to_numpy(), batch["n"].to_numpy(), batch["sketch"].tolist()
-        pairs = set()
+        pairs = []
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            if end - start == 2:
-                pair = (int(nodes[start]), int(nodes[start + 1]))
-                if pair in seen:
-                    continue
-                seen.add(pair)
-            if end - start > 1:
-                pairs.update(_list_pairs(nodes[start:end], n[start:end], sketches[start:end]))
-        if len(seen) > 500_000:
+            members = nodes[start:end].tobytes() if end - start < 100 else None
+            if end - start > 1 and members not in seen:
+                pairs.append(_list_pairs(nodes[start:end], n[start:end], sketches[start:end]))
+                if members:
+                    seen.add(members)
+        if len(seen) > 200_000:
             seen.clear()
         if pairs:
-            yield pd.DataFrame([(min(p), max(p)) for p in pairs], columns=["a", "b"])
+            yield pd.DataFrame(np.unique(np.concatenate(pairs), axis=0), columns=["a", "b", "clear"])
 
     return (lists.repartition("signature").sortWithinPartitions("signature", "node")
-            .mapInPandas(run, "a long, b long").distinct())
+            .mapInPandas(run, "a long, b long, clear long").where("a != b")
+            .groupBy("a", "b").agg(F.max("clear").alias("clear")))
 
 
 def _verify(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -262,15 +251,24 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     whole = (described.join(sets.select("node", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")), "node")
              .where(F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("text_key").eqNullSafe(F.col("_key"))))
     sizes = {r["n"]: r["count"] for r in sets.where("n <= 200").groupBy("n").count().collect()}
-    signatures = _signatures(whole, choose_boundary(sizes)).distinct()
+    signatures = _signatures(whole, choose_boundary(sizes))
     # Most signatures stand alone; the lists that remain carry the sketches.
-    signatures.write.parquet(f"{folder}/signatures")
-    signatures = spark.read.parquet(f"{folder}/signatures")
-    shared = signatures.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1")
+    alike = Window.partitionBy("signature")
+    shared = (signatures.withColumns({"low": F.min("node").over(alike), "high": F.max("node").over(alike)})
+              .where("low < high").select("signature", "node"))
     sketches = whole.select("node", "n", "sketch").dropDuplicates(["node"])
-    lists = signatures.join(shared.select("signature"), "signature").join(sketches, "node")
-    _candidates(lists).write.parquet(f"{folder}/pairs")
-    links = _verify(docs, spark.read.parquet(f"{folder}/pairs"), sets)
+    _candidates(shared.join(sketches, "node")).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+
+    nearest = pairs.where("clear = 1").groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    _verify(docs, nearest, sets).write.parquet(f"{folder}/links-1")
+    links = spark.read.parquet(f"{folder}/links-1")
+    known = connected_components(links)
+    end = lambda c: known.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}"))
+    apart = (pairs.join(end("a"), "a", "left").join(end("b"), "b", "left")
+             .where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b"))
+    apart.write.parquet(f"{folder}/apart")
+    links = links.unionByName(_verify(docs, spark.read.parquet(f"{folder}/apart"), sets))
 
     groups = sets.join(connected_components(links), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
