@@ -28,7 +28,8 @@ LEGACY_ENTITIES = {"quot", "lt", "gt", "nbsp", "copy", "reg", "pound", "yen", "c
                    "deg", "middot", "laquo", "raquo", "times", "divide"}
 
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)|<style\b.*?(?:</style\s*>|$)"
-_ATTR = r"""\s*=\s*["']([^"']*)["']"""
+# The value ends at the quote it began with.
+_ATTR = r"""\s*=\s*["']((?<=")[^"]*(?=")|(?<=')[^']*(?='))["']"""
 
 
 def decode_utf8(body: Column) -> Column:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans import catalog_load, checks, clean, crawl, feed, reports, star
-from shelfwise.schemas import BOOK, CRAWL_PAGES, PRODUCT_RECORDS
+from shelfwise.schemas import BOOK
 from shelfwise.session import work_folder
 from shelfwise.streaming import feed_streams, page_streams
-from shelfwise.streaming.sinks import stream_files
+from shelfwise.streaming.sinks import stream_table
 from shelfwise.sources.tables import TableStore, read_table, table_path, write_table
 
 
@@ -355,7 +355,7 @@ def ingest_catalog_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streams ---------------------------------------------------------------------------
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_files(spark, data_dir, PRODUCT_RECORDS, file_glob="product_records.parquet")
+    return stream_table(spark, data_dir, "product_records")
 
 
 def stream_books_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,7 +382,7 @@ def stream_record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_detail_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "stream-details")
-    fetches = stream_files(spark, data_dir, CRAWL_PAGES, file_glob="crawl_pages.parquet")
+    fetches = stream_table(spark, data_dir, "crawl_pages")
     page_streams.start_detail_extraction(fetches, f"{work}/good", f"{work}/rejects",
                                          f"{work}/checkpoint")
     return page_streams.detail_extraction_result(spark, f"{work}/good", f"{work}/rejects")

@@ -56,7 +56,7 @@ def page_facts(crawl_pages: DataFrame) -> DataFrame:
     base = crawl_pages.select(
         "page_id", "url", "fetched_at", "http_status",
         F.col("body").isNotNull().alias("has_body"),
-        ((F.col("http_status") == 200) & F.col("body").isNotNull()).alias("ok"),
+        F.coalesce((F.col("http_status") == 200) & F.col("body").isNotNull(), F.lit(False)).alias("ok"),
         site.alias("site"), page_kind(F.col("url"), site).alias("kind"),
         H.markup_only(H.decode_utf8(F.col("body"))).alias("_html"))
     html, kind = F.col("_html"), F.col("kind")
@@ -65,8 +65,9 @@ def page_facts(crawl_pages: DataFrame) -> DataFrame:
     return base.select(
         "page_id", "url", "fetched_at", "http_status", "has_body", "ok", "site", "kind",
         F.when(kind == HOME, H.category_links(html)).alias("home_links"),
-        F.when(kind == LISTING, H.next_page_href(html)).alias("next_href"),
-        F.when(kind == LISTING, H.product_hrefs(html)).alias("product_hrefs"),
+        # A chain may lead through any page, so every page's links count.
+        H.next_page_href(html).alias("next_href"),
+        H.product_hrefs(html).alias("product_hrefs"),
         F.when(is_detail, H.element_text(H.first_element_inner(html, "h1"))).alias("title"),
         F.when(is_detail, H.element_text(H.description_inner(html))).alias("description"),
         F.when(is_detail, H.rating_classes(html).isNotNull()).alias("has_rating"),
@@ -126,7 +127,7 @@ class Crawl:
         return self._chains
 
     def _walk_chains(self) -> DataFrame:
-        pages = self.pages.select("url", "ok", "next_href")
+        pages = self.pages.select("url", "page_id", "ok", "next_href")
         frontier = self.category_links().select(
             "site", "link_pos", F.regexp_replace("url", r"index\.html$", "").alias("_dir"),
             F.lit(1).alias("page_no"), "url", F.array("url").alias("_seen"))
@@ -136,7 +137,7 @@ class Crawl:
             if frontier.isEmpty():
                 break
             step = (frontier.join(pages, "url", "left")
-                    .withColumn("fetched", F.col("ok").isNotNull())
+                    .withColumn("fetched", F.col("page_id").isNotNull())
                     .withColumn("next_url", F.when(F.col("ok") & F.col("next_href").isNotNull(),
                                                    F.concat("_dir", "next_href")))
                     .withColumn("repeat_stop", F.coalesce(

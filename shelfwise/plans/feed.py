@@ -34,26 +34,18 @@ GROUP BY category_name
 """
 
 
-def approx_books_per_category(records: DataFrame, rsd: float = 0.01,
-                              exact_below: int = 200) -> DataFrame:
-    """Distinct UPCs per category from a HyperLogLog++ sketch, exact for small categories.
-
-    The sketch (relative standard deviation ``rsd``) merges across tasks at a
-    fixed size per category.  Categories whose estimate is below
-    ``exact_below`` are counted exactly instead; that second pass only reads
-    the rows of small categories.
+def approx_books_per_category(records: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct UPCs per category from a theta sketch of ``2 ** log_entries`` entries.
+
+    One pass for every category, large or small.  Sketches merge across tasks at a
+    fixed size and are exact up to their number of entries.
     """
     listed = records.where(F.col("upc").isNotNull() & F.col("category_name").isNotNull())
-    estimates = (listed.groupBy("category_name")
-                 .agg(F.count(F.lit(1)).cast("long").alias("rows"),
-                      F.approx_count_distinct("upc", rsd).cast("long").alias("_approx")))
-    small = estimates.where(F.col("_approx") < exact_below).select("category_name")
-    exact = (listed.join(small, "category_name", "left_semi")
-             .groupBy("category_name")
-             .agg(F.count_distinct("upc").cast("long").alias("_exact")))
-    return (estimates.join(exact, "category_name", "left")
-            .select("category_name", "rows",
-                    F.coalesce("_exact", "_approx").alias("books_estimate")))
+    # Sketches skip empty strings, but an empty UPC counts as a value here.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("upc:"), "upc"), log_entries)
+    return listed.groupBy("category_name").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.theta_sketch_estimate(sketch).cast("long").alias("books_estimate"))
 
 
 def dedupe_feed_records(records: DataFrame) -> DataFrame:

@@ -28,6 +28,11 @@ PROGRESS = StructType([StructField(LOAD_COLUMN, StringType(), True),
                        StructField(ATTEMPT_COLUMN, StringType(), True)])
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -39,10 +44,6 @@ def read_table(spark: SparkSession, root: str, name: str,
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, name) for name in names]
-
-
 def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write a DataFrame as Parquet part files into ``path``."""
     df.write.mode(mode).parquet(path)
@@ -68,7 +69,9 @@ class TableStore:
         try:
             self.spark.read.parquet(path).schema
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return False
 
     def exists(self, name: str) -> bool:
@@ -128,7 +131,9 @@ class TableStore:
         try:
             log = self.spark.read.schema(PROGRESS).parquet(self._progress_path())
             log.schema
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             log = self.spark.createDataFrame([], PROGRESS)
         return log.groupBy(LOAD_COLUMN, "step").agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
 

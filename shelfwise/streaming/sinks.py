@@ -17,21 +17,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from shelfwise.schemas import TABLES
+from shelfwise.sources.tables import is_missing, table_path
+
 BATCH_COLUMN = "batch_id"
 
 
 def stream_files(spark: SparkSession, folder: str, schema: StructType,
-                 file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the Parquet files arriving in ``folder``."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stream over the table ``<root>/<name>.parquet``, be it one file or a folder of files."""
+    # A stream takes a single file only when a pattern names it.
+    return stream_files(spark, f"{table_path(root, name)[:-1]}[t]", TABLES[name])
+
+
 COMMITS = StructType([StructField(BATCH_COLUMN, LongType(), True),
                       StructField("attempt", StringType(), True)])
 
@@ -53,7 +59,9 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType,
         rows = spark.read.schema(full).parquet(folder)
         commits = spark.read.schema(COMMITS).parquet(f"{folder.rstrip('/')}_commits")
         rows.schema, commits.schema
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], full).drop("attempt")
     chosen = commits.groupBy(BATCH_COLUMN).agg(F.min("attempt").alias("attempt"))
     rows = rows.join(chosen, [BATCH_COLUMN, "attempt"], "left_semi").drop("attempt")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.plans import clean, feed
+from shelfwise.schemas import PRODUCT_RECORDS
 from shelfwise.sources.tables import read_table
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
@@ -90,3 +91,15 @@ def test_schema_mismatch_fails_before_reading(spark):
     broken = spark.createDataFrame([("x",)], "url string")
     with pytest.raises(feed.FeedSchemaError):
         feed.validate_feed_schema(broken)
+
+
+def test_approx_books_counts_an_empty_upc(spark):
+    blank = [None] * len(PRODUCT_RECORDS)
+    at = {n: i for i, n in enumerate(PRODUCT_RECORDS.fieldNames())}
+    rows = []
+    for upc in ("", "", "a", None):
+        row = list(blank)
+        row[at["category_name"]], row[at["upc"]] = "Poetry", upc
+        rows.append(tuple(row))
+    got = feed.approx_books_per_category(spark.createDataFrame(rows, PRODUCT_RECORDS)).collect()
+    assert [tuple(r) for r in got] == [("Poetry", 3, 2)]

@@ -3,9 +3,12 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwise.functions.html import next_page_href
 from shelfwise.plans import crawl
 from shelfwise.schemas import CRAWL_PAGES
+from shelfwise.streaming.page_streams import detail_records
 
 SITE = "https://shop.example/"
 HOME = """<html><head><script>var x = '<h1>not a title</h1>';</script></head><body>
@@ -123,3 +126,26 @@ def test_depth_and_unreachable(stored):
                      "catalogue/amber-road/index.html": 2,
                      "catalogue/blue-hour/index.html": 3}
     assert c.unreachable_pages(pages).collect() == []
+
+
+def test_fetch_without_status_is_fetched_but_failed(spark):
+    t = datetime.datetime(2026, 3, 2, 12)
+    listing = SITE + "catalogue/category/all/poetry/index.html"
+    book = SITE + "catalogue/amber-road/index.html"
+    rows = [(1, SITE, t, 200, "text/html", HOME.encode()),
+            (2, listing, t, None, "text/html", LISTING.encode()),
+            (3, book, t, None, "text/html", DETAIL.encode())]
+    pages = spark.createDataFrame(rows, CRAWL_PAGES)
+    c = crawl.Crawl(pages)
+    assert [(r.url, r.fetched) for r in c.follow_pagination().where("link_pos = 1").collect()] == [
+        (listing, True)]
+    assert [r.url for r in c.product_links().collect()] == [book]
+    assert [r.status for r in c.page_lookup().collect()] == ["failed"]
+    assert [r.page_reason for r in c.product_records().collect()] == ["page_failed"]
+    assert [r.reason for r in detail_records(pages).collect()] == ["failed"]
+
+
+def test_attribute_ends_at_its_own_quote(spark):
+    html = """<li class="next"><a href="o'brien/index.html">next</a></li>"""
+    df = spark.createDataFrame([(html,)], "html string")
+    assert df.select(next_page_href(F.col("html"))).first()[0] == "o'brien/index.html"

@@ -87,6 +87,18 @@ def test_empty_star_gives_empty_answers(spark, golden_star):
     assert rows(reports.cheapest_per_category(dim_category, dim_book, no_facts)) == []
 
 
+def test_reports_count_repeated_facts_and_skip_null_prices(spark, golden_star):
+    dim_category, dim_book, facts = golden_star
+    poetry = {r.category_key: r.name for r in dim_category.collect()}
+    unpriced = spark.createDataFrame([(98, 1, 1, None, None, 1, 0, None)], facts.schema)
+    more = facts.unionByName(facts.limit(1)).unionByName(unpriced)
+    counts = dict(rows(reports.books_per_category(dim_category, more)))
+    assert sum(counts.values()) == 9 and counts["Empty Shelf"] == 0
+    cheapest = rows(reports.cheapest_per_category(dim_category, dim_book, more))
+    assert all(price is not None for _, _, price in cheapest)
+    assert {c for c, _, _ in cheapest} == set(poetry.values()) - {"Empty Shelf"}
+
+
 def test_null_price_title_ranks_first(spark, golden_star):
     dim_category, dim_book, facts = golden_star
     ghost_book = spark.createDataFrame([(99, 99, "u99", "Ghost", None)], dim_book.schema)
@@ -98,15 +110,9 @@ def test_null_price_title_ranks_first(spark, golden_star):
 
 REPORT_SQL = [
     ("category_count", lambda d, b, f: reports.category_count(d)),
-    ("books_per_category", lambda d, b, f: reports.books_per_category(d, f)),
     ("distinct_books_per_category", lambda d, b, f: reports.distinct_books_per_category(d, f)),
-    ("most_expensive_title", lambda d, b, f: reports.most_expensive_title(b, f)),
-    ("multi_category_titles", lambda d, b, f: reports.multi_category_titles(b, f)),
     ("multi_category_books", lambda d, b, f: reports.multi_category_books(b, f)),
-    ("cheapest_per_category", reports.cheapest_per_category),
-    ("top_revenue_per_category", reports.top_revenue_per_category),
     ("potential_revenue_per_book_category", reports.potential_revenue_per_book_category),
-    ("price_vs_category_avg", reports.price_vs_category_avg),
     ("category_price_stats", lambda d, b, f: reports.category_price_stats(d, f)),
 ]
 

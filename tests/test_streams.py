@@ -5,6 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise import jobs
 from shelfwise.plans import catalog_load, clean, feed
 from shelfwise.schemas import BOOK, PRODUCT_RECORDS
 from shelfwise.sources.tables import read_table
@@ -54,3 +55,25 @@ def test_record_ingest_stream_equals_batch_load(spark, sf_small, feed_folder):
     top = catalog_book.agg(F.max("book_id")).first()[0]
     ids = [r.book_id for r in new.collect()]
     assert len(ids) == len(set(ids)) and min(ids) > top
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, sf_small):
+    """The tables that streams read, as folders of several part files."""
+    root = tempfile.mkdtemp(prefix="shelfwise-folders-")
+    for name in ("product_records", "catalog_book", "crawl_pages"):
+        read_table(spark, sf_small, name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("job", [
+    jobs.stream_books_per_category, jobs.stream_hourly_category_counts,
+    jobs.stream_detail_extraction], ids=lambda job: job.__name__)
+def test_streams_read_folder_tables_like_single_files(spark, sf_small, folder_tables, job):
+    expected = as_multiset(job(spark, sf_small).collect())
+    assert expected and as_multiset(job(spark, folder_tables).collect()) == expected
+
+
+def test_record_ingest_reads_folder_tables(spark, sf_small, folder_tables):
+    upcs = lambda root: sorted(str(r.upc) for r in jobs.stream_record_ingest(spark, root).collect())
+    assert upcs(folder_tables) == upcs(sf_small)
