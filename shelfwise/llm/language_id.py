@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 # Unseen words whose scores a task keeps before it starts afresh.
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 200_000
 
 
 @dataclass

@@ -89,7 +89,10 @@ def plan_copies(docs: DataFrame, seed: int = 17) -> DataFrame:
     last = (_with_source(drawn.select("source", "size", "rank"), filled.select("source", "cut", "gap"))
             .where("rank > cut").groupBy("source").agg(nearest.alias("n"))
             .select("source", F.when(F.col("n.off") < F.col("n.gap"), F.col("n.rank")).alias("added")))
-    plan = _with_source(_with_source(goals, cuts, "left"), last, "left")
+    # Written first, so that Spark knows the size of this table of one row per source and
+    # sends it to the documents rather than sorting all texts by source.
+    _with_source(_with_source(goals, cuts, "left"), last, "left").write.parquet(f"{folder}-plan")
+    plan = spark.read.parquet(f"{folder}-plan")
 
     sized = docs.withColumn("size", count_words(F.col("text")))
     taken = ((F.col("rank") <= F.col("cut")) | (F.col("rank") == F.col("added")))

@@ -33,7 +33,7 @@ HERE, BEFORE = 1, 2  # marks: a piece begins at this character, at the one befor
 _CHUNK = 512
 _CHARACTERS = 2_000_000
 # Different pieces whose tokens a task keeps before it starts afresh.
-_KEPT_PIECES = 400_000
+_KEPT_PIECES = 200_000
 _BASE = 0x9E3779B97F4A7C15
 
 
