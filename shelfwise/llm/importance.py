@@ -23,6 +23,8 @@ BUCKETS = 1 << 16
 # A document weighs as much as a typical passage of so many n-grams from it, so
 # that long documents are not all certain to be taken or left.
 PASSAGE = 512
+# Labelled documents that the target model is learned from, at most.
+LABELLED_ROWS = 500_000
 
 
 def _features(raws: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,14 +113,18 @@ def resample(docs: DataFrame, target: Column, share: float, key: str = "doc_id",
     return scored.withColumn("selected", selected)
 
 
-def select_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_quality(spark: SparkSession, data_dir: str, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
     """Resample all documents towards those labelled good and not toxic.
 
-    The share selected is the share of good ones among the labelled.
+    The share selected is the share of good ones among the labelled.  About
+    ``labelled_rows`` labelled documents at most, chosen by a hash of their id, make up the
+    target, so the list of them stays small enough to send to every executor and no text is shuffled.
     """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     good = (F.col("quality") == 1) & ~F.coalesce(F.col("toxic") == 1, F.lit(False))
     labels = labels.groupBy("doc_id").agg(F.min(F.coalesce(good, F.lit(False))).alias("good"))
-    share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0] or 0.0
+    known, share = labels.agg(F.count("good"), F.avg(F.col("good").cast("int"))).first()
+    part = int(min(1.0, labelled_rows / max(1, known)) * (1 << 30))
+    sample = labels.where("good").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < part)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return resample(docs.join(labels, "doc_id", "left"), F.col("good"), share)
+    return resample(docs.join(F.broadcast(sample), "doc_id", "left"), F.col("good"), share or 0.0)
