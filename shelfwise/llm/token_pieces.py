@@ -33,7 +33,9 @@ HERE, BEFORE = 1, 2  # marks: a piece begins at this character, at the one befor
 _CHUNK = 512
 _CHARACTERS = 2_000_000
 # Different pieces whose tokens a task keeps before it starts afresh.
-_KEPT_PIECES = 200_000
+_KEPT_PIECES = 500_000
+# Pieces that the library is given at once.
+_LINE = 256
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -136,6 +138,9 @@ class PieceTokenizer:
         self.library.no_truncation()
         self.library.no_padding()
         self.special = [t["content"] for t in spec["added_tokens"]]
+        vocabulary, suffix = self.library.get_vocab(), spec["model"].get("end_of_word_suffix")
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.symbols = _symbols()
         self.codes = mix(np.arange(1, 0x110001, dtype=np.uint64)) * (self.symbols != SPACE)
         self.spaces = "".join(map(chr, np.flatnonzero(self.symbols == SPACE)))
@@ -153,13 +158,32 @@ class PieceTokenizer:
         # The library lowers each character by itself, also a capital sigma at a word's end.
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
+    def _tokens(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces in a row, and how many each has.
+
+        Pieces go to the library in lines of many, since a call costs more than a piece.  The
+        last token of a piece shows where it ends.
+        """
+        lines = [pieces[i:i + _LINE] for i in range(0, len(pieces), _LINE)]
+        found = self.library.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for line, encoded in zip(lines, found):
+            tokens = np.array(encoded.ids, np.uint32)
+            ends = np.flatnonzero(self.last[tokens]) + 1
+            if len(ends) != len(line) or ends[-1] != len(tokens):
+                alone = [e.ids for e in self.library.encode_batch_fast(line, add_special_tokens=False)]
+                tokens = np.fromiter(chain.from_iterable(alone), np.uint32)
+                ends = np.cumsum([len(a) for a in alone])
+            ids.append(tokens)
+            lengths.append(np.diff(ends, prepend=0))
+        return np.concatenate(ids), np.concatenate(lengths)
+
     def _learn(self, pieces: list[str], hashes: list[int]) -> None:
-        found = [e.ids for e in self.library.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        ids, lengths = self._tokens(pieces)
         self.rows.update(zip(hashes, range(len(self.rows), len(self.rows) + len(hashes))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.ids = np.concatenate([self.ids, ids])
 
     def _pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For every piece in order its row in the tables; where each text's pieces begin."""
