@@ -9,23 +9,21 @@ runs inside Spark, row by row, with no data leaving the executor.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import strip_space
 
-# Named character references that are decoded, with their characters.
-NAMED_ENTITIES = {
-    "quot": '"', "apos": "'", "lt": "<", "gt": ">", "nbsp": "\u00a0", "copy": "©",
-    "reg": "®", "pound": "£", "euro": "€", "yen": "¥", "cent": "¢",
-    "sect": "§", "deg": "°", "middot": "·", "laquo": "«",
-    "raquo": "»", "times": "×", "divide": "÷", "hellip": "…",
-    "ndash": "–", "mdash": "—", "lsquo": "‘", "rsquo": "’",
-    "ldquo": "“", "rdquo": "”", "bull": "•", "trade": "™",
-}
-# Names that HTML also accepts without the closing semicolon.
-LEGACY_ENTITIES = {"quot", "lt", "gt", "nbsp", "copy", "reg", "pound", "yen", "cent", "sect",
-                   "deg", "middot", "laquo", "raquo", "times", "divide"}
+# A character reference: a number, a name with its semicolon, or a name that needs none.
+_REFERENCE = (r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z][a-zA-Z0-9]*;|(?:"
+              + "|".join(sorted((n for n in html5 if not n.endswith(";")), key=len, reverse=True)) + "))")
+# Numbers 128 to 159 stand for the characters of Windows-1252, as browsers read them.
+_WINDOWS = {f"{n}": bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160)}
+# Elements that have no closing tag.
+_VOID = ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"]
 
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)|<style\b.*?(?:</style\s*>|$)"
 # The value ends at the quote it began with.
@@ -38,34 +36,39 @@ def decode_utf8(body: Column) -> Column:
 
 
 def markup_only(html: Column) -> Column:
-    """The page without comments, scripts and styles, which hold no elements."""
-    return F.regexp_replace(html, _NOT_MARKUP, "")
+    """The page with an empty tag for each comment, script and style, which hold no elements."""
+    return F.regexp_replace(html, _NOT_MARKUP, "<!>")
 
 
 def _code_point_char(code: Column) -> Column:
     return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
 
 
-def _reference_swapper(base: int):
-    """Merge function replacing one numeric reference (in ``base``) by its character."""
-    def swap(acc: Column, ref: Column) -> Column:
-        digits = F.regexp_extract(ref, r"&#[xX]?([0-9a-fA-F]+)", 1)
-        code = F.conv(digits, base, 10).cast("int")
-        valid = code.isNotNull() & (code > 0) & (code <= 0x10FFFF)
-        return F.when(valid, F.replace(acc, ref, _code_point_char(code))).otherwise(acc)
-    return swap
+def _constant_map(entries: dict[str, str]) -> Column:
+    """A map that the optimizer turns into one constant."""
+    return F.from_json(F.lit(json.dumps(entries)), "map<string,string>")
+
+
+def _referred(ref: Column) -> Column:
+    """What one character reference stands for; an unknown name stands for itself."""
+    hexadecimal = F.conv(F.regexp_extract(ref, "^&#[xX]([0-9a-fA-F]+)", 1), 16, 10)
+    digits = F.when(ref.rlike("^&#[xX]"), hexadecimal).otherwise(
+        F.regexp_extract(ref, "^&#0*([0-9]+)", 1))
+    code = digits.try_cast("long")
+    valid = (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    numbered = (F.when(code.between(128, 159), F.try_element_at(_constant_map(_WINDOWS), code.cast("string")))
+                .when(valid, _code_point_char(F.when(valid, code))).otherwise(F.lit("\ufffd")))
+    named = F.try_element_at(_constant_map(html5), F.substring(ref, 2, 64))
+    return F.when(ref.startswith("&#"), numbered).otherwise(F.coalesce(named, ref))
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode numeric references and the named ones above; '&amp;' last so nothing decodes twice."""
-    out = text
-    for pattern, base in ((r"&#[0-9]+;?", 10), (r"&#[xX][0-9a-fA-F]+;?", 16)):
-        refs = F.array_distinct(F.regexp_extract_all(out, F.lit(pattern), 0))
-        out = F.aggregate(refs, out, _reference_swapper(base))
-    for name, char in NAMED_ENTITIES.items():
-        pattern = f"&{name};?" if name in LEGACY_ENTITIES else f"&{name};"
-        out = F.regexp_replace(out, pattern, char.replace("\\", "\\\\").replace("$", "\\$"))
-    return F.regexp_replace(out, "&amp;?", "&")
+    """Every character reference replaced once; what it gives is not decoded again."""
+    between = F.split(text, _REFERENCE, -1)
+    refs = F.regexp_extract_all(text, F.lit(_REFERENCE), 0)
+    decoded = F.array_join(F.zip_with(between, refs, lambda t, r: F.concat(
+        t, F.when(r.isNull(), F.lit("")).otherwise(_referred(r)))), "")
+    return F.when(F.contains(text, F.lit("&")), decoded).otherwise(text)
 
 
 def element_text(inner_html: Column) -> Column:
@@ -127,12 +130,36 @@ def product_hrefs(html: Column) -> Column:
     return F.flatten(F.transform(articles, lambda a: F.regexp_extract_all(a, F.lit(link), 1)))
 
 
+def _first_sibling_inner(html: Column, tag: str) -> Column:
+    """Inner HTML of the first ``<tag>`` in ``html`` that no other element holds, NULL if none."""
+    before, within, closed, absent = range(4)
+
+    def read(acc: Column, piece: Column) -> Column:
+        name = F.lower(F.regexp_extract(piece, r"^</?([a-zA-Z][\w-]*)", 1))
+        closing, state, depth = piece.startswith("</"), acc["state"], acc["depth"]
+        flat = (name == "") | name.isin(_VOID) | piece.rlike("^<[^>]*/>")
+        found = (state == before) & (depth == 0) & (name == tag) & ~closing
+        after = (F.when(found, F.lit(within))
+                 .when((state == within) & closing & (name == tag), F.lit(closed))
+                 .when((state == before) & closing & (depth == 0), F.lit(absent)).otherwise(state))
+        deeper = (F.when((state != before) | flat | found, depth)
+                  .when(closing, depth - 1).otherwise(depth + 1))
+        text = (F.when(found, F.regexp_replace(piece, "^<[^>]*>", ""))
+                .when((state == within) & (after == within), F.concat(acc["text"], piece))
+                .otherwise(acc["text"]))
+        return F.struct(after.alias("state"), deeper.alias("depth"), text.alias("text"))
+
+    start = F.struct(F.lit(before).alias("state"), F.lit(0).alias("depth"), F.lit("").alias("text"))
+    end = F.aggregate(F.regexp_extract_all(html, F.lit("<[^>]*>[^<]*"), 0), start, read)
+    return F.when(end["state"] == closed, end["text"])
+
+
 def description_inner(html: Column) -> Column:
-    """Inner HTML of the first p following the #product_description element."""
+    """Inner HTML of the first p that follows the #product_description element as a sibling."""
     after = first_match(
         html, r"""(?is)<(\w+)\b[^>]*?\bid\s*=\s*["']product_description["'][^>]*>.*?</\1\s*>(.*)""",
         2)
-    return first_element_inner(after, "p")
+    return _first_sibling_inner(after, "p")
 
 
 def rating_classes(html: Column) -> Column:

@@ -5,10 +5,9 @@ small fields per fetch (links, next link, product fields, attribute values).
 Everything after that - earliest-fetch selection, pagination, link lookup,
 coverage - works on the compact table, so HTML bodies are never shuffled.
 
-Pagination and link depth are walks over links.  They run as frontier
-loops: each step is one distributed join of the active chains (or BFS
-frontier) with the compact page table, and the number of steps is the
-length of the longest chain, not the number of pages.
+Listing chains are walked by jumps that double in length, so a chain of a
+thousand pages takes ten rounds of joins.  Link depth is a frontier loop: each
+step joins the newest level with the links, and there are as many steps as levels.
 """
 
 from __future__ import annotations
@@ -26,6 +25,11 @@ HOME, LISTING, DETAIL, OTHER = "home", "listing", "detail", "other"
 CRAWL_ORDER = ["site", "category_pos", "page_no", "item_pos"]
 
 
+# A fetch that timed out or got one of these may go well the next time, up to so many fetches.
+RETRIED_STATUS = [500, 502, 503, 504]
+MOST_ATTEMPTS = 5
+
+
 def page_kind(url: Column, site: Column) -> Column:
     catalogue = F.concat(site, F.lit("catalogue/"))
     return (F.when(url == site, F.lit(HOME))
@@ -110,6 +114,13 @@ class Crawl:
         self.pages = pages.checkpoint(eager=True) if materialize else pages
         self._chains: DataFrame | None = None
 
+    @classmethod
+    def of_facts(cls, facts: DataFrame) -> Crawl:
+        """A crawl of only some of the fetches that another has parsed."""
+        crawl = cls.__new__(cls)
+        crawl.facts, crawl.pages, crawl._chains = facts, earliest_fetches(facts).checkpoint(eager=True), None
+        return crawl
+
     # -- home pages -------------------------------------------------------------
     def category_links(self) -> DataFrame:
         """site, link_pos, name, url of each home page's category links, in page order."""
@@ -126,34 +137,54 @@ class Crawl:
             self._chains = self._walk_chains()
         return self._chains
 
+    def _next_links(self, starts: DataFrame) -> DataFrame:
+        """``_dir``, ``url`` and ``to``: where each page that a chain may pass leads in that chain.
+
+        Every page of a chain begins with the folder of its category, so only such pairs
+        are formed, by the lengths that a site's folders have.
+        """
+        folders = starts.select("site", "_dir").distinct()
+        lengths = folders.groupBy("site").agg(F.collect_set(F.length("_dir")).alias("_lengths"))
+        pages = self.pages.where(F.col("ok") & F.col("next_href").isNotNull())
+        return (pages.select("site", "url", "next_href").join(lengths, "site")
+                .withColumn("_length", F.explode("_lengths"))
+                .where(F.col("_length") <= F.length("url"))
+                .select(F.substring("url", F.lit(1), F.col("_length")).alias("_dir"), "url", "next_href")
+                .join(folders.select("_dir").distinct(), "_dir", "left_semi")
+                .select("_dir", "url", F.concat("_dir", "next_href").alias("to")))
+
     def _walk_chains(self) -> DataFrame:
-        pages = self.pages.select("url", "page_id", "ok", "next_href")
-        frontier = self.category_links().select(
-            "site", "link_pos", F.regexp_replace("url", r"index\.html$", "").alias("_dir"),
-            F.lit(1).alias("page_no"), "url", F.array("url").alias("_seen"))
-        steps = []
-        while True:
-            frontier = frontier.checkpoint(eager=True)
-            if frontier.isEmpty():
-                break
-            step = (frontier.join(pages, "url", "left")
-                    .withColumn("fetched", F.col("page_id").isNotNull())
-                    .withColumn("next_url", F.when(F.col("ok") & F.col("next_href").isNotNull(),
-                                                   F.concat("_dir", "next_href")))
-                    .withColumn("repeat_stop", F.coalesce(
-                        F.array_contains("_seen", F.col("next_url")), F.lit(False))))
-            steps.append(step.select("site", "link_pos", "page_no", "url", "fetched",
-                                     "repeat_stop", "next_url"))
-            frontier = (step.where(F.col("next_url").isNotNull() & ~F.col("repeat_stop"))
-                        .select("site", "link_pos", "_dir",
-                                (F.col("page_no") + 1).alias("page_no"),
-                                F.col("next_url").alias("url"),
-                                F.array_append("_seen", F.col("next_url")).alias("_seen")))
-        if not steps:
-            return self.pages.sparkSession.createDataFrame(
-                [], "site STRING, link_pos INT, page_no INT, url STRING, fetched BOOLEAN, "
-                    "repeat_stop BOOLEAN, next_url STRING")
-        return reduce(DataFrame.unionByName, steps)
+        """Walk all chains by jumps that double in length, so rounds grow with the logarithm of a chain."""
+        chain = ["site", "link_pos"]
+        starts = self.category_links().select(
+            *chain, F.regexp_replace("url", r"index\.html$", "").alias("_dir"),
+            F.lit(1).alias("page_no"), "url").checkpoint(eager=True)
+        links = self._next_links(starts).checkpoint(eager=True)
+        jumps, growing, ended, reach = links, starts, [], 1
+        while not growing.isEmpty():
+            further = growing.join(jumps, ["_dir", "url"]).select(
+                *chain, "_dir", (F.col("page_no") + reach).alias("page_no"), F.col("to").alias("url"))
+            steps, reach = growing.unionByName(further).checkpoint(eager=True), 2 * reach
+            # A chain grows on while it fills the whole reach and has met no page twice.
+            open_ends = (steps.groupBy(*chain, "url").agg(F.count(F.lit(1)).alias("_n"))
+                         .groupBy(*chain).agg(F.sum("_n").alias("_steps"), F.max("_n").alias("_most"))
+                         .where((F.col("_steps") == reach) & (F.col("_most") == 1)).select(*chain))
+            ended.append(steps.join(open_ends, chain, "left_anti"))
+            growing = steps.join(open_ends, chain, "left_semi").checkpoint(eager=True)
+            onward = jumps.select("_dir", F.col("url").alias("to"), F.col("to").alias("_far"))
+            jumps = jumps.join(onward, ["_dir", "to"]).select(
+                "_dir", "url", F.col("_far").alias("to")).checkpoint(eager=True)
+        steps = reduce(DataFrame.unionByName, ended, starts.limit(0))
+        firsts = steps.groupBy(*chain, "url").agg(F.min("page_no").alias("_first"))
+        stops = (steps.join(firsts, [*chain, "url"]).where(F.col("page_no") > F.col("_first"))
+                 .groupBy(*chain).agg(F.min("page_no").alias("_stop")))
+        fetched = self.pages.select("url", F.lit(True).alias("_fetched"))
+        return (steps.join(stops, chain, "left")
+                .where(F.col("_stop").isNull() | (F.col("page_no") < F.col("_stop")))
+                .join(fetched, "url", "left").join(links, ["_dir", "url"], "left")
+                .select(*chain, "page_no", "url", F.coalesce("_fetched", F.lit(False)).alias("fetched"),
+                        F.coalesce(F.col("page_no") + 1 == F.col("_stop"), F.lit(False)).alias("repeat_stop"),
+                        F.col("to").alias("next_url")).checkpoint(eager=True))
 
     def follow_pagination(self) -> DataFrame:
         return self.chains().select("site", "link_pos", F.col("page_no").cast("int"), "url",
@@ -225,8 +256,9 @@ class Crawl:
         NULL when the record can go on to cleaning.
         """
         links = self.product_links()
-        category_urls = self.category_links().select(
-            "site", "link_pos", F.col("url").alias("category_url"))
+        # A category keeps the url of its first link, even if that one leads to no good record.
+        category_urls = self.category_links().groupBy(F.col("name").alias("category_name")).agg(
+            F.min(F.struct("site", "link_pos", "url"))["url"].alias("category_url"))
         details = self.pages.select(
             "url", F.col("page_id").alias("_page"), F.col("ok").alias("_ok"),
             F.col("fetched_at").alias("scraped_at"), "title", "description", "has_rating",
@@ -236,7 +268,7 @@ class Crawl:
                   .when(F.col("title").isNull(), F.lit("missing_h1"))
                   .when(~F.coalesce(F.col("has_rating"), F.lit(False))
                         | F.col("rating_word").isNull(), F.lit("missing_rating")))
-        return (links.join(category_urls, ["site", "link_pos"]).join(details, "url", "left")
+        return (links.join(category_urls, "category_name").join(details, "url", "left")
                 .select("url", "category_name", "category_url",
                         F.col("link_pos").alias("category_pos"), "page_no", "item_pos",
                         "scraped_at", "site", "title", "description", "rating_word", "upc",
@@ -320,6 +352,29 @@ class Crawl:
         return (reduce(DataFrame.unionByName, levels)
                 .select("url", "site", F.col("depth").cast("int")))
 
+    def frontier(self) -> DataFrame:
+        """Linked urls without a good fetch that are new, or whose failures are worth a retry."""
+        good = Crawl.of_facts(self.facts.where("ok"))
+        edges = good.link_edges().checkpoint(eager=True)
+        level = (self.facts.where(F.col("url") == F.col("site")).select("url", "site").distinct()
+                 .checkpoint(eager=True))
+        levels = [level]
+        while not level.isEmpty():
+            reached = reduce(DataFrame.unionByName, levels)
+            level = (level.join(edges.withColumnRenamed("src", "url"), ["url", "site"])
+                     .groupBy(F.col("dst").alias("url")).agg(F.min("site").alias("site"))
+                     .join(reached, "url", "left_anti").checkpoint(eager=True))
+            levels.append(level)
+        status = F.col("http_status")
+        fetches = self.facts.groupBy("url").agg(
+            F.count(F.lit(1)).cast("int").alias("attempts"), F.max("ok").alias("_good"),
+            F.min(status.isNull() | status.isin(RETRIED_STATUS)).alias("_passing"))
+        never = F.col("attempts").isNull()
+        again = ~F.col("_good") & F.col("_passing") & (F.col("attempts") <= MOST_ATTEMPTS)
+        return (reduce(DataFrame.unionByName, levels).join(fetches, "url", "left").where(never | again)
+                .select("url", "site", F.when(never, F.lit("new")).otherwise(F.lit("retry")).alias("reason"),
+                        F.coalesce("attempts", F.lit(0)).alias("attempts")))
+
     def unreachable_pages(self, crawl_pages: DataFrame) -> DataFrame:
         """Stored urls that no link path from a home page reaches."""
         reached = self.page_depth().select("url")

@@ -149,3 +149,41 @@ def test_attribute_ends_at_its_own_quote(spark):
     html = """<li class="next"><a href="o'brien/index.html">next</a></li>"""
     df = spark.createDataFrame([(html,)], "html string")
     assert df.select(next_page_href(F.col("html"))).first()[0] == "o'brien/index.html"
+
+
+def _chain_pages(spark, nexts: dict[int, int | None]):
+    """A home page with one category, and listing pages that lead to the given numbers."""
+    at = lambda n: "index.html" if n == 1 else f"page-{n}.html"
+    folder = SITE + "catalogue/category/all/poetry/"
+    page = lambda n: (f'<li class="next"><a href="{at(n)}">next</a></li>' if n else "<p>end</p>").encode()
+    time = datetime.datetime(2026, 3, 2)
+    rows = [(0, SITE, time, 200, "text/html", HOME.encode())]
+    rows += [(n, folder + at(n), time, 200, "text/html", page(to)) for n, to in nexts.items()]
+    return crawl.Crawl(spark.createDataFrame(rows, CRAWL_PAGES)), folder
+
+
+@pytest.mark.parametrize("nexts, pages, fetched, repeats", [
+    ({n: n + 1 if n < 21 else None for n in range(1, 22)}, 21, True, False),
+    ({n: n + 1 if n < 7 else 3 for n in range(1, 8)}, 7, True, True),
+    ({1: 1}, 1, True, True),
+    ({n: n + 1 for n in range(1, 9)}, 9, False, False),
+])
+def test_long_cyclic_and_broken_chains(spark, nexts, pages, fetched, repeats):
+    found, _ = _chain_pages(spark, nexts)
+    rows = found.follow_pagination().where("link_pos = 1").orderBy("page_no").collect()
+    assert [r.page_no for r in rows] == list(range(1, pages + 1))
+    assert [r.fetched for r in rows] == [True] * (pages - 1) + [fetched]
+    assert [r.repeat_stop for r in rows] == [False] * (pages - 1) + [repeats]
+
+
+def test_frontier_lists_new_and_retried_urls(spark):
+    found, folder = _chain_pages(spark, {1: 2, 2: 3})
+    time = datetime.datetime(2026, 3, 3)
+    travel = SITE + "catalogue/category/all/travel/index.html"
+    fetches = [(50 + i, travel, time, s, None, None) for i, s in enumerate([None, 503])]
+    facts = crawl.page_facts(spark.createDataFrame(fetches, CRAWL_PAGES))
+    rows = {tuple(r) for r in crawl.Crawl.of_facts(found.facts.unionByName(facts)).frontier().collect()}
+    assert rows == {(folder + "page-3.html", SITE, "new", 0), (travel, SITE, "retry", 2)}
+    final = crawl.page_facts(spark.createDataFrame([(60, travel, time, 404, None, None)], CRAWL_PAGES))
+    rows = crawl.Crawl.of_facts(found.facts.unionByName(facts).unionByName(final)).frontier()
+    assert [r.url for r in rows.collect()] == [folder + "page-3.html"]
