@@ -8,6 +8,8 @@ session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,13 +82,24 @@ def approx_price_median_per_category(spark: SparkSession, data_dir: str) -> Data
     return reports.approx_price_median_per_category(dim_category, fact_book)
 
 
+def price_band_counts_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim_category, _, fact_book = _star(spark, data_dir)
+    return reports.price_band_counts_per_category(dim_category, fact_book)
+
+
+def stock_value_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim_category, _, fact_book = _star(spark, data_dir)
+    return reports.stock_value_per_category(dim_category, fact_book)
+
+
 # -- cleaning and feed analyses ---------------------------------------------------
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_records")
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.clean_products(_records(spark, data_dir))
+    """Write typed records and rejects to a work folder; returns the typed ones."""
+    return clean.write_split(_records(spark, data_dir), work_folder(spark, "clean-records"))[0]
 
 
 def reject_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +143,10 @@ def feed_novelty_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
                                           read_table(spark, data_dir, "catalog_book"))
 
 
+def feed_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_late_records(read_table(spark, data_dir, "feed_deliveries"))
+
+
 def feed_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_price_history(_records(spark, data_dir))
 
@@ -159,37 +176,61 @@ def _star_store(spark: SparkSession, data_dir: str) -> TableStore:
     return TableStore(spark, work_folder(spark, "star"), seed=data_dir)
 
 
-def _catalog_load(spark: SparkSession, data_dir: str) -> catalog_load.CatalogLoad:
-    return catalog_load.CatalogLoad(
-        _records(spark, data_dir),
-        *[read_table(spark, data_dir, t) for t in catalog_load.CATALOG_TABLES])
-
-
 def _write_and_read(store: TableStore, rows: DataFrame, table: str, load_id: str) -> DataFrame:
     store.ensure(table)
     store.mark_done(load_id, table, store.write_load(rows, table, load_id))
     return store.read_load(table, load_id)
 
 
-def load_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New categories of the feed, appended to the category table."""
-    load = _catalog_load(spark, data_dir)
-    return _write_and_read(_catalog_store(spark, data_dir), load.categories,
-                           "catalog_category", "records")
+def _append(store: TableStore, rows: DataFrame, table: str) -> DataFrame:
+    """Append rows worked out against the table as it is, as a load of their own."""
+    return _write_and_read(store, rows, table, f"records-{uuid.uuid4().hex}")
+
 
+def load_categories(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """New categories of the feed, appended to the category table of ``store``.
 
-def load_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    Without a store, a new one on top of the tables in ``data_dir`` is used.  The same holds
+    for the other two loads.  A second run on one store adds nothing.
+    """
+    store = store or _catalog_store(spark, data_dir)
+    rows = catalog_load.new_categories(clean.clean_products(_records(spark, data_dir)),
+                                       store.read("catalog_category"))
+    return _append(store, rows, "catalog_category")
+
+
+def load_books(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """New books of the feed, appended to the book table."""
-    load = _catalog_load(spark, data_dir)
-    return _write_and_read(_catalog_store(spark, data_dir), load.books, "catalog_book",
-                           "records")
+    store = store or _catalog_store(spark, data_dir)
+    rows = catalog_load.new_books(clean.clean_products(_records(spark, data_dir)),
+                                  store.read("catalog_book"))
+    return _append(store, rows, "catalog_book")
 
 
-def load_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_bridge(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """New book-category pairs of the feed, appended to the bridge table."""
-    load = _catalog_load(spark, data_dir)
-    return _write_and_read(_catalog_store(spark, data_dir), load.pairs,
-                           "catalog_book_category", "records")
+    store = store or _catalog_store(spark, data_dir)
+    load = catalog_load.CatalogLoad(_records(spark, data_dir),
+                                    *[store.read(t) for t in catalog_load.CATALOG_TABLES])
+    return _append(store, load.pairs, "catalog_book_category")
+
+
+def update_known_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book table brought up to date from the feed, written as a new version."""
+    books = catalog_load.update_known_books(clean.clean_products(_records(spark, data_dir)),
+                                            read_table(spark, data_dir, "catalog_book"))
+    return _published(spark, "book-versions", "catalog_book", books)
+
+
+def _published(spark: SparkSession, purpose: str, table: str, rows: DataFrame) -> DataFrame:
+    root = work_folder(spark, purpose)
+    star.publish(spark, root, "v1", {table: rows})
+    return read_table(spark, star.current_star_location(spark, root), table)
+
+
+def load_linked_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_load.load_linked_categories(_catalog_store(spark, data_dir),
+                                               _crawl(spark, data_dir).category_links(), "links")
 
 
 def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,6 +283,12 @@ def rebuild_star(spark: SparkSession, data_dir: str) -> DataFrame:
                              "v1")
 
 
+def repair_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table without repeats and orphans, written whole before it replaces the old one."""
+    facts = star.repair_facts(read_table(spark, data_dir, "catalog_book"), *_star(spark, data_dir))
+    return _published(spark, "repaired-star", "fact_book", facts)
+
+
 def refresh_catalog_and_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed merge into the catalogue, then the star load from the updated catalogue."""
     catalog = _catalog_store(spark, data_dir)
@@ -316,7 +363,17 @@ def extract_product_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).page_lookup()
+    """Write which page answers each product link, and the links without a good one as rejects."""
+    folder = work_folder(spark, "page-lookup")
+    _crawl(spark, data_dir).page_lookup().write.parquet(f"{folder}/links")
+    found = spark.read.parquet(f"{folder}/links")
+    rejects = found.where("status != 'ok'").select("url", F.concat(F.lit("page_"), "status").alias("reason"))
+    write_table(rejects, table_path(folder, "rejects"))
+    return found
+
+
+def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _crawl(spark, data_dir).frontier()
 
 
 def extract_product_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,14 +400,29 @@ def unreachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _crawl(spark, data_dir).unreachable_pages(_crawl_pages(spark, data_dir))
 
 
-def ingest_catalog_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crawl the stored pages into records and merge them into the catalogue in crawl order."""
-    records = _crawl(spark, data_dir).product_records()
+def _ingest_pages(store: TableStore, pages: crawl.Crawl) -> DataFrame:
+    records = pages.product_records()
     page_rejects = (records.where(F.col("page_reason").isNotNull())
                     .select("url", F.col("page_reason").alias("reason")))
     good = records.where(F.col("page_reason").isNull()).drop("page_reason")
-    return catalog_load.ingest_records(_catalog_store(spark, data_dir), good, "pages",
-                                       order=crawl.CRAWL_ORDER, extra_rejects=page_rejects)
+    return catalog_load.ingest_records(store, good, "pages", order=crawl.CRAWL_ORDER,
+                                       extra_rejects=page_rejects)
+
+
+def ingest_catalog_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl the stored pages into records and merge them into the catalogue in crawl order."""
+    return _ingest_pages(_catalog_store(spark, data_dir), _crawl(spark, data_dir))
+
+
+def crawl_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first run on stored pages: linked categories, their books, then the star, from nothing."""
+    pages = _crawl(spark, data_dir)
+    catalog = TableStore(spark, work_folder(spark, "first-catalog"))
+    tables = TableStore(spark, work_folder(spark, "first-star"))
+    catalog_load.load_linked_categories(catalog, pages.category_links(), "links")
+    _ingest_pages(catalog, pages)
+    star.build_star(catalog, tables, "star")
+    return star.star_listing(*[tables.read(t) for t in star.STAR_TABLES])
 
 
 # -- streams ---------------------------------------------------------------------------

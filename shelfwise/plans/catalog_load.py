@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.keys import assign_dense_keys, max_key
 from shelfwise.operators.ordering import first_by_order
-from shelfwise.plans.clean import FEED_ORDER, split_records
+from shelfwise.plans.clean import FEED_ORDER, write_split
 from shelfwise.schemas import BOOK, CLEAN_RECORD
+from shelfwise.session import work_folder
 from shelfwise.sources.tables import TableStore
 
 CATALOG_TABLES = ("catalog_category", "catalog_book", "catalog_book_category")
 
+# What a later record may change of a known book.
+UPDATED_FIELDS = ["price_no_tax", "tax", "availability", "stock", "number_of_reviews", "rating"]
+
 _BOOK_FIELDS = [c for c in BOOK.fieldNames() if c not in ("book_id", "upc")]
 
 
@@ -92,6 +96,29 @@ def new_pairs(clean: DataFrame, catalog_category: DataFrame, catalog_book: DataF
     return pairs.join(catalog_book_category, ["book_id", "category_id"], "left_anti")
 
 
+def update_known_books(clean: DataFrame, catalog_book: DataFrame) -> DataFrame:
+    """Every catalogue book, with price, stock, reviews and rating of its newest record, if it has any."""
+    newest = clean.groupBy("upc").agg(F.max(F.struct(*FEED_ORDER, *UPDATED_FIELDS)).alias("_new"))
+    value = lambda c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c))
+    return catalog_book.join(newest, "upc", "left").select(
+        *[value(c).alias(c) if c in UPDATED_FIELDS else F.col(c) for c in BOOK.fieldNames()])
+
+
+def load_linked_categories(store: TableStore, links: DataFrame, load_id: str) -> DataFrame:
+    """Store every linked category the catalogue lacks, with or without books; returns all categories.
+
+    ``links`` has ``site``, ``link_pos``, ``name`` and ``url``; the first link of a name gives its url.
+    """
+    store.ensure(*CATALOG_TABLES)
+    if "catalog_category" not in store.completed_steps(load_id):
+        named = links.select("site", "link_pos", F.col("name").alias("category_name"),
+                             F.col("url").alias("category_url"))
+        fresh = new_categories(named, store.read("catalog_category", exclude_load=load_id),
+                               order=["site", "link_pos"])
+        store.mark_done(load_id, "catalog_category", store.write_load(fresh, "catalog_category", load_id))
+    return store.read("catalog_category")
+
+
 class CatalogLoad:
     """Everything one feed batch adds to the catalogue, computed from the tables before it."""
 
@@ -99,7 +126,8 @@ class CatalogLoad:
                  catalog_book: DataFrame, catalog_book_category: DataFrame,
                  order: list[str] = FEED_ORDER):
         keep = tuple(c for c in order if c not in CLEAN_RECORD.fieldNames())
-        self.valid, self.rejects = split_records(records, keep)
+        self.valid, self.rejects = write_split(
+            records, work_folder(records.sparkSession, "typed-records"), keep)
         self.categories = new_categories(self.valid, catalog_category, order)
         self.books = new_books(self.valid, catalog_book, order)
         self.pairs = new_pairs(self.valid, catalog_category, catalog_book,
@@ -117,10 +145,12 @@ def ingest_records(store: TableStore, records: DataFrame, load_id: str,
     New rows are computed against the tables without this load's rows.
     """
     store.ensure(*CATALOG_TABLES, "rejects")
+    done = store.completed_steps(load_id)
+    if done >= {"rejects", *CATALOG_TABLES}:
+        return store.read("catalog_book")
     load = CatalogLoad(records, *[store.read(t, exclude_load=load_id) for t in CATALOG_TABLES],
                        order=order)
     rejects = load.rejects if extra_rejects is None else extra_rejects.unionByName(load.rejects)
-    done = store.completed_steps(load_id)
     steps = [("rejects", rejects), ("catalog_category", load.categories),
              ("catalog_book", load.books), ("catalog_book_category", load.pairs)]
     for table, rows in steps:
@@ -129,5 +159,5 @@ def ingest_records(store: TableStore, records: DataFrame, load_id: str,
     return store.read("catalog_book")
 
 
-__all__ = ["CATALOG_TABLES", "CatalogLoad", "assign_keys", "ingest_records", "new_books",
-           "new_categories", "new_pairs"]
+__all__ = ["CATALOG_TABLES", "CatalogLoad", "assign_keys", "ingest_records", "load_linked_categories",
+           "new_books", "new_categories", "new_pairs", "update_known_books"]

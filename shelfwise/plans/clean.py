@@ -76,12 +76,17 @@ def reject_bad_records(records: DataFrame) -> DataFrame:
             .select("url", "scraped_at", "upc", "reason"))
 
 
-def split_records(records: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """(valid typed records, rejects as ``url, reason``) from one typing pass."""
+def write_split(records: DataFrame, folder: str, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Type every record once and write it to ``folder``; returns valid records and rejects from there.
+
+    Rejects are ``url`` and ``reason``.  The two lie in folders of their own, ``valid=true`` and ``valid=false``.
+    """
     typed = typed_records(records, keep)
-    valid = typed.where(F.col("reason").isNull()).select(*keep, *CLEAN_RECORD.fieldNames())
-    rejects = typed.where(F.col("reason").isNotNull()).select("url", "reason")
-    return valid, rejects
+    typed.withColumn("valid", F.col("reason").isNull()).write.partitionBy("valid").parquet(folder)
+    schema = typed.schema.add("valid", "boolean")
+    stored = records.sparkSession.read.schema(schema).parquet(folder)
+    return (stored.where("valid").select(*keep, *CLEAN_RECORD.fieldNames()),
+            stored.where("not valid").select("url", "reason"))
 
 
 def reject_reason_summary(records: DataFrame) -> DataFrame:

@@ -218,3 +218,11 @@ FROM per_day p JOIN (
         FROM product_records GROUP BY ALL) c
   GROUP BY 1) d ON d.day = p.day
 """
+
+
+def feed_late_records(deliveries: DataFrame) -> DataFrame:
+    """Deliveries per category and whole days between scrape and arrival, one day or more."""
+    micros = F.unix_micros("delivered_at") - F.unix_micros("scraped_at")
+    days = F.floor(micros / F.lit(86_400_000_000).cast("decimal(20,0)")).cast("int")
+    return (deliveries.withColumn("delay_days", days).where(F.col("delay_days") >= 1)
+            .groupBy("category_name", "delay_days").agg(F.count(F.lit(1)).alias("records")))

@@ -271,3 +271,24 @@ def star_reports(dim_category: DataFrame, dim_book: DataFrame,
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def price_band_counts_per_category(dim_category: DataFrame, fact_book: DataFrame) -> DataFrame:
+    """Facts per category in bands of price with tax, each 10.00 wide; unknown prices apart."""
+    band = (F.floor((F.col("price_no_tax") + F.col("tax")) / 10) * 10).cast("long")
+    counts = fact_book.groupBy("category_key", band.alias("band_start")).agg(
+        F.count(F.lit(1)).alias("facts"))
+    names = dim_category.select("category_key", F.col("name").alias("category_name"))
+    return names.join(counts, "category_key").select("category_key", "category_name", "band_start", "facts")
+
+
+def stock_value_per_category(dim_category: DataFrame, fact_book: DataFrame) -> DataFrame:
+    """Value of the stock per category, each book once, by its fact loaded last."""
+    value = (F.col("price_no_tax") + F.col("tax")) * F.col("stock")
+    latest = fact_book.groupBy("category_key", "book_key").agg(
+        F.max(F.struct("fact_id", value.alias("value")))["value"].alias("value"))
+    totals = latest.groupBy("category_key").agg(F.count("book_key").alias("books"),
+                                                F.sum("value").alias("value"))
+    return dim_category.join(totals, "category_key", "left").select(
+        "category_key", F.col("name").alias("category_name"), F.coalesce("books", F.lit(0)).cast("long").alias("books"),
+        F.coalesce("value", F.lit(0)).cast("decimal(38,2)").alias("stock_value"))

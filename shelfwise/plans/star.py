@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.keys import assign_dense_keys, max_key
@@ -111,11 +111,13 @@ def build_star(catalog: TableStore, star: TableStore, load_id: str,
     with exactly the rows of one uninterrupted run.
     """
     star.ensure(*STAR_TABLES)
+    done = star.completed_steps(load_id)
+    if done >= set(STAR_TABLES):
+        return star.read("fact_book")
     load = StarLoad(*[catalog.read(t) for t in ("catalog_category", "catalog_book",
                                                 "catalog_book_category")],
                     *[star.read(t, exclude_load=load_id) for t in STAR_TABLES],
                     on_rerun=on_rerun)
-    done = star.completed_steps(load_id)
     for table in STAR_TABLES:
         if table not in done:
             star.mark_done(load_id, table, star.write_load(getattr(load, table), table, load_id))
@@ -147,14 +149,45 @@ def rebuild_star(catalog: TableStore, target_root: str, version: str) -> DataFra
     """
     tables = rebuild_star_facts(*[catalog.read(t) for t in ("catalog_category", "catalog_book",
                                                             "catalog_book_category")])
+    publish(catalog.spark, target_root, version, tables)
+    return catalog.spark.read.parquet(
+        f"{current_star_location(catalog.spark, target_root)}/fact_book.parquet")
+
+
+def publish(spark: SparkSession, target_root: str, version: str, tables: dict[str, DataFrame]) -> None:
+    """Write complete tables to a new folder under ``target_root``, then point ``current`` at it."""
     location = f"{target_root.rstrip('/')}/{version}-{uuid.uuid4().hex}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{location}/{name}.parquet")
-    spark = catalog.spark
     pointer = spark.createDataFrame([(location,)], "location STRING").withColumn(
         "written_at", F.current_timestamp())
     pointer.write.mode("append").parquet(f"{target_root.rstrip('/')}/current")
-    return spark.read.parquet(f"{current_star_location(spark, target_root)}/fact_book.parquet")
+
+
+def repair_facts(catalog_book: DataFrame, dim_category: DataFrame, dim_book: DataFrame,
+                 fact_book: DataFrame) -> DataFrame:
+    """One fact per known book-category pair, with the catalogue's measures.
+
+    The smallest ``fact_id`` of a pair stays.  A fact whose book has left the catalogue keeps its measures.
+    """
+    first = (fact_book.join(dim_category.select("category_key"), "category_key", "left_semi")
+             .groupBy("book_key", "category_key")
+             .agg(F.min(F.struct("fact_id", *MEASURES)).alias("_f")))
+    books = _one_per_id(catalog_book, "book_id", MEASURES).select(
+        "book_id", F.struct(*MEASURES).alias("_now"))
+    keys = dim_book.groupBy("book_key").agg(F.min("book_id").alias("book_id"))
+    known = first.join(keys, "book_key").join(books, "book_id", "left")
+    measure = lambda m: F.when(F.col("_now").isNotNull(), F.col(f"_now.{m}")).otherwise(F.col(f"_f.{m}"))
+    return known.select(F.col("_f.fact_id").alias("fact_id"), "book_key", "category_key",
+                        *[measure(m).alias(m) for m in MEASURES])
+
+
+def star_listing(dim_category: DataFrame, dim_book: DataFrame, fact_book: DataFrame) -> DataFrame:
+    """The star as one table: a row per fact, and one for each category without any."""
+    facts = fact_book.join(dim_book.select("book_key", "upc", "title"), "book_key", "left")
+    return dim_category.join(facts, "category_key", "left").select(
+        "category_key", F.col("name").alias("category_name"), F.col("url").alias("category_url"),
+        "fact_id", "upc", "title", *MEASURES)
 
 
 def current_star_location(spark, target_root: str) -> str:

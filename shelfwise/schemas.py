@@ -26,6 +26,10 @@ PRODUCT_RECORDS = _schema(
     ("rating_word", StringType()), ("upc", StringType()), ("price_text", StringType()),
     ("tax_text", StringType()), ("availability", StringType()), ("reviews_text", StringType()))
 
+FEED_DELIVERIES = _schema(
+    ("delivery_id", LongType()), ("url", StringType()), ("category_name", StringType()),
+    ("scraped_at", TimestampType()), ("delivered_at", TimestampType()))
+
 CATEGORY = _schema(("category_id", LongType()), ("name", StringType()), ("url", StringType()))
 
 BOOK = _schema(
@@ -63,6 +67,7 @@ CLEAN_RECORD = _schema(
 TABLES = {
     "crawl_pages": CRAWL_PAGES,
     "product_records": PRODUCT_RECORDS,
+    "feed_deliveries": FEED_DELIVERIES,
     "catalog_category": CATEGORY,
     "catalog_book": BOOK,
     "catalog_book_category": BOOK_CATEGORY,
@@ -72,5 +77,5 @@ TABLES = {
     "rejects": REJECTS,
 }
 
-__all__ = ["MONEY", "TABLES", "CRAWL_PAGES", "PRODUCT_RECORDS", "CATEGORY", "BOOK",
+__all__ = ["MONEY", "TABLES", "CRAWL_PAGES", "PRODUCT_RECORDS", "FEED_DELIVERIES", "CATEGORY", "BOOK",
            "BOOK_CATEGORY", "DIM_CATEGORY", "DIM_BOOK", "FACT_BOOK", "REJECTS", "CLEAN_RECORD"]

@@ -16,8 +16,9 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 
 from shelfwise.operators.keys import assign_dense_keys
 from shelfwise.operators.ordering import first_by_order
-from shelfwise.plans.clean import FEED_ORDER, split_records
+from shelfwise.plans.clean import FEED_ORDER, write_split
 from shelfwise.schemas import BOOK
+from shelfwise.session import work_folder
 from shelfwise.streaming.sinks import BATCH_COLUMN, read_batches, run_available, write_batch
 
 BOOK_COUNTS = StructType([StructField("category_name", StringType()),
@@ -97,7 +98,7 @@ def merge_record_batch(batch: DataFrame, batch_id: int, catalog_book: DataFrame,
     batch after a failure writes the same rows again.
     """
     spark = batch.sparkSession
-    valid, rejects = split_records(batch)
+    valid, rejects = write_split(batch, work_folder(batch.sparkSession, "typed-batch"))
     write_batch(rejects, rejects_out, batch_id)
     log = read_batches(spark, books_out, BOOK_LOG, before=batch_id)
     current = _current_books(log)
