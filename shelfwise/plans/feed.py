@@ -226,3 +226,11 @@ def feed_late_records(deliveries: DataFrame) -> DataFrame:
     days = F.floor(micros / F.lit(86_400_000_000).cast("decimal(20,0)")).cast("int")
     return (deliveries.withColumn("delay_days", days).where(F.col("delay_days") >= 1)
             .groupBy("category_name", "delay_days").agg(F.count(F.lit(1)).alias("records")))
+
+
+# Reference SQL (DuckDB dialect, UTC session) of late deliveries.
+FEED_LATE_RECORDS_SQL = """
+SELECT category_name, CAST((epoch_us(delivered_at) - epoch_us(scraped_at)) // 86400000000 AS INT) AS delay_days,
+       COUNT(*) AS records
+FROM feed_deliveries WHERE epoch_us(delivered_at) - epoch_us(scraped_at) >= 86400000000 GROUP BY 1, 2
+"""

@@ -292,3 +292,18 @@ def stock_value_per_category(dim_category: DataFrame, fact_book: DataFrame) -> D
     return dim_category.join(totals, "category_key", "left").select(
         "category_key", F.col("name").alias("category_name"), F.coalesce("books", F.lit(0)).cast("long").alias("books"),
         F.coalesce("value", F.lit(0)).cast("decimal(38,2)").alias("stock_value"))
+
+
+# Reference SQL (DuckDB dialect) of the price bands and stock values.
+PRICE_BAND_COUNTS_PER_CATEGORY_SQL = """
+SELECT d.category_key, d.name AS category_name,
+       CAST(FLOOR(CAST(f.price_no_tax + f.tax AS DECIMAL(18, 2)) / 10) * 10 AS BIGINT) AS band_start, COUNT(*) AS facts
+FROM dim_category d JOIN fact_book f USING (category_key) GROUP BY 1, 2, 3
+"""
+STOCK_VALUE_PER_CATEGORY_SQL = """
+WITH latest AS (SELECT * FROM fact_book
+                QUALIFY row_number() OVER (PARTITION BY category_key, book_key ORDER BY fact_id DESC) = 1)
+SELECT d.category_key, d.name AS category_name, COUNT(l.book_key) AS books,
+       COALESCE(SUM((l.price_no_tax + l.tax) * l.stock), 0) AS stock_value
+FROM dim_category d LEFT JOIN latest l USING (category_key) GROUP BY 1, 2
+"""

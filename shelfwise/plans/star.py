@@ -194,3 +194,19 @@ def current_star_location(spark, target_root: str) -> str:
     """The folder of the star that ``current`` points at."""
     pointers = spark.read.parquet(f"{target_root.rstrip('/')}/current")
     return pointers.orderBy(F.col("written_at").desc(), F.col("location").desc()).first().location
+
+
+# Reference SQL (DuckDB dialect) of the repaired fact table.
+REPAIR_STAR_SQL = """
+WITH first AS (SELECT * FROM fact_book
+               WHERE book_key IN (SELECT book_key FROM dim_book)
+                 AND category_key IN (SELECT category_key FROM dim_category)
+               QUALIFY row_number() OVER (PARTITION BY book_key, category_key ORDER BY fact_id) = 1)
+SELECT f.fact_id, f.book_key, f.category_key,
+       CASE WHEN b.book_id IS NULL THEN f.price_no_tax ELSE b.price_no_tax END AS price_no_tax,
+       CASE WHEN b.book_id IS NULL THEN f.tax ELSE b.tax END AS tax,
+       CASE WHEN b.book_id IS NULL THEN f.stock ELSE b.stock END AS stock,
+       CASE WHEN b.book_id IS NULL THEN f.number_of_reviews ELSE b.number_of_reviews END AS number_of_reviews,
+       CASE WHEN b.book_id IS NULL THEN f.rating ELSE b.rating END AS rating
+FROM first f JOIN dim_book d USING (book_key) LEFT JOIN catalog_book b ON b.book_id = d.book_id
+"""

@@ -38,7 +38,8 @@ def odd_dir(data_root) -> str:
 
 
 TABLES = ["dim_category", "dim_book", "fact_book", "catalog_category", "catalog_book",
-          "catalog_book_category", "product_records", "crawl_pages"]
+          "catalog_book_category", "product_records", "crawl_pages",
+          "feed_deliveries"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
