@@ -6,11 +6,14 @@ tokens in its prefix, and equal pairs meet; a large set puts its prefix tokens i
 inverted lists, which are scanned.  The boundary is the size at which enumerating
 becomes dearer than scanning for the corpus at hand.
 
-Equal sets are joined first and take part once.  In a list, odd sketches (parities of
-token counts by bucket) estimate how far two sets differ.  Pairs that differ too much are
-left out, with a margin of five standard deviations.  Then sets are held against each other
-token by token: first each against one that is clearly similar, then all pairs that are
-still in different groups.
+Equal sets are joined first and take part once.  Odd sketches (parities of token counts by
+bucket) estimate how far two sets differ.  Pairs that differ too much are left out, with a
+margin of five standard deviations.
+
+Most copies are joined in a first pass, which holds each set against the closest of its
+neighbours in the lists of its smallest tokens.  The join itself then reads only lists with sets of
+different groups, and gives only pairs between groups, so its output does not grow with the
+square of a group.  All pairs are held against each other token by token.
 """
 
 from __future__ import annotations
@@ -32,6 +35,9 @@ PERCENT = 80
 SCAN_COST = 3.0
 # Standard deviations by which a sketch must speak against a pair, or for it.
 MARGIN = 5.0
+# The first pass: lists that a set is in, and sets after it in each to choose from.
+FIRST_LISTS = 3
+NEIGHBOURS = 64
 
 
 def missing(n):
@@ -86,20 +92,62 @@ def _signatures(sets: DataFrame, boundary: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found, owners = [], []
-            for node, n, prefix in zip(batch["node"], batch["n"], batch["prefix"]):
+            for row, (n, prefix) in enumerate(zip(batch["n"], batch["prefix"])):
                 tokens = np.frombuffer(prefix, np.uint64)
                 if n <= boundary and len(tokens) > 1:
                     i, j = np.triu_indices(len(tokens), 1)
                     found.append(mix(tokens[i] * np.uint64(3) + tokens[j]))
-                    owners.append(np.full(len(i), node))
+                    owners.append(np.full(len(i), row))
                 if 100 * n > PERCENT * boundary:
                     found.append(tokens[:missing(n) + 1])
-                    owners.append(np.full(len(found[-1]), node))
+                    owners.append(np.full(len(found[-1]), row))
             if found:
+                rows = np.concatenate(owners)
                 yield pd.DataFrame({"signature": np.concatenate(found).view(np.int64),
-                                    "node": np.concatenate(owners)})
+                                    "node": batch["node"].to_numpy()[rows],
+                                    "label": batch["label"].to_numpy()[rows]})
 
-    return sets.select("node", "n", "prefix").mapInPandas(run, "signature long, node long")
+    return sets.select("node", "n", "prefix", "label").mapInPandas(run, "signature long, node long, label long")
+
+
+def _closest(sets: DataFrame) -> DataFrame:
+    """For each set one that is probably similar (``a``, ``b``), if its neighbours hold any.
+
+    Sets are ordered by smallest tokens and size and dealt by range, so a frequent token is
+    split over tasks.  What is missed here is left to the join.
+    """
+    def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            tokens = [np.frombuffer(p, np.int64)[:min(FIRST_LISTS, missing(n) + 1)]
+                      for p, n in zip(batch.pop("prefix"), batch["n"])]
+            yield batch.assign(token=tokens).explode("token").astype({"token": "int64"})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            token, n, node = (batch[c].to_numpy() for c in ("token", "n", "node"))
+            sketches, widths = batch["sketch"].tolist(), batch["sketch"].str.len().to_numpy()
+            best, partner = np.full(len(n), np.iinfo(np.int64).max), np.full(len(n), -1)
+            for width in np.unique(widths).tolist():
+                at = np.flatnonzero((widths == width) | (widths == 2 * width))
+                bits = np.concatenate([_fold(np.frombuffer(sketches[i], np.uint8)[None], width) for i in at])
+                for k in range(1, min(NEIGHBOURS, len(at) - 1) + 1):
+                    i, j = at[:-k], at[k:]
+                    pair = np.flatnonzero((token[i] == token[j]) & (widths[i] == width)
+                                          & (PERCENT * n[j] <= 100 * n[i]))
+                    if not len(pair):
+                        break
+                    close, _, odd = _compare(bits[pair], bits[pair + k], n[i[pair]], n[j[pair]])
+                    better = close & (odd < best[i[pair]])
+                    best[i[pair[better]]], partner[i[pair[better]]] = odd[better], j[pair[better]]
+            found = np.flatnonzero(partner >= 0)
+            yield pd.DataFrame({"a": node[found], "b": node[partner[found]], "odd": best[found]})
+
+    order = ["token", "n", "node"]
+    return (sets.select("node", "n", "prefix", "sketch")
+            .mapInPandas(heads, "node long, n long, sketch binary, token long")
+            .repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInPandas(run, "a long, b long, odd long")
+            .groupBy("a").agg(F.min(F.struct("odd", "b")).alias("best")).select("a", "best.b"))
 
 
 def _fold(bits: np.ndarray, size: int) -> np.ndarray:
@@ -110,8 +158,8 @@ def _fold(bits: np.ndarray, size: int) -> np.ndarray:
     return bits
 
 
-def _compare(a: np.ndarray, b: np.ndarray, na: int, nb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether a sketch and each row of others may be of similar sets, and whether they clearly are."""
+def _compare(a: np.ndarray, b: np.ndarray, na, nb: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether rows of sketches may be of similar sets, whether they clearly are, and how many bits differ."""
     m = 8.0 * a.shape[1]
     odd = np.bitwise_count((a ^ b).view(np.uint64)).sum(axis=1, dtype=np.int64)
     # Mean and variance of odd buckets when the sets differ in as many tokens as they may.
@@ -119,18 +167,27 @@ def _compare(a: np.ndarray, b: np.ndarray, na: int, nb: np.ndarray) -> tuple[np.
     left = np.exp(-2 * apart / m)
     mean = m / 2 * (1 - left)
     margin = MARGIN * np.sqrt(np.maximum(m / 4 * (1 - left * left) - apart * left * left, 0)) + 1
-    return odd <= mean + margin, odd <= mean - margin
+    return odd <= mean + margin, odd <= mean - margin, odd
 
 
-def _list_pairs(nodes: np.ndarray, n: np.ndarray, sketches: list[bytes]) -> np.ndarray:
-    """Pairs of one inverted list to hold against each other: two nodes, and 1 if clearly similar."""
+def _list_pairs(nodes: np.ndarray, n: np.ndarray, group: np.ndarray, sketches: list[bytes]) -> np.ndarray:
+    """Pairs of one inverted list, from different groups, to hold against each other."""
     order = np.lexsort([nodes, n])
-    nodes, n, sketches = nodes[order], n[order], [sketches[i] for i in order]
+    nodes, n, group, sketches = nodes[order], n[order], group[order], [sketches[i] for i in order]
     reach = np.searchsorted(n, n * 100 // PERCENT, "right")
     widths = np.array([len(s) for s in sketches])
-    group, rows, width, first = np.arange(len(n)), None, 0, 0
+    # Members of the largest group are held only against the others.
+    names, counts = np.unique(group, return_counts=True)
+    largest = group == names[counts.argmax()]
+    others = np.flatnonzero(~largest)
+    rows, width, first = None, 0, 0
     clear_pairs, unclear, held = [], [np.zeros((0, 2), np.int64)], 0
     for i in np.flatnonzero(reach > np.arange(len(n)) + 1).tolist():
+        after = np.arange(i + 1, reach[i])
+        if largest[i]:
+            after = others[np.searchsorted(others, i):np.searchsorted(others, reach[i])]
+        if not len(after):
+            continue
         if widths[i] != width:
             # Only sets of this sketch size and the next can be similar to one of this size.
             width, first = widths[i], i
@@ -138,16 +195,14 @@ def _list_pairs(nodes: np.ndarray, n: np.ndarray, sketches: list[bytes]) -> np.n
             rows = np.concatenate([
                 _fold(np.frombuffer(b"".join(sketches[s:e]), np.uint8).reshape(e - s, -1), width)
                 for s, e in ((i, middle), (middle, last)) if e > s])
-        close, clear = _compare(rows[i - first][None], rows[i + 1 - first:reach[i] - first],
-                                n[i], n[i + 1:reach[i]])
-        near = i + 1 + np.flatnonzero(close)
-        near, sure = near[group[near] != group[i]], i + 1 + np.flatnonzero(clear)
+        close, clear, _ = _compare(rows[i - first][None], rows[after - first], n[i], n[after])
+        near, sure = after[close], after[clear]
         sure = sure[group[sure] != group[i]]
         if len(sure):
             joined, at = np.unique(group[sure], return_index=True)
             clear_pairs += [(i, j) for j in sure[at].tolist()]
             group[np.isin(group, joined)] = group[i]
-            near = near[group[near] != group[i]]
+        near = near[group[near] != group[i]]
         if len(near):
             unclear.append(np.stack([np.full(len(near), i), near], axis=1))
             held += len(near)
@@ -157,14 +212,13 @@ def _list_pairs(nodes: np.ndarray, n: np.ndarray, sketches: list[bytes]) -> np.n
             held = len(unclear[0]) // 2
     pairs = np.concatenate(unclear)
     pairs = pairs[group[pairs[:, 0]] != group[pairs[:, 1]]]
-    sure = np.array(clear_pairs, np.int64).reshape(-1, 2)
-    ends = nodes[np.concatenate([sure, pairs])]
+    ends = nodes[np.concatenate([np.array(clear_pairs, np.int64).reshape(-1, 2), pairs])]
     ends.sort(axis=1)
-    return np.column_stack([ends, np.arange(len(ends)) < len(sure)])
+    return ends
 
 
 def _candidates(lists: DataFrame) -> DataFrame:
-    """Scan the inverted lists (``signature``, ``node``, ``n``, ``sketch``)."""
+    """Scan the inverted lists (``signature``, ``node``, ``n``, ``label``, ``sketch``)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest, seen = None, set()
         for batch in batches:
@@ -178,22 +232,23 @@ def _candidates(lists: DataFrame) -> DataFrame:
             yield from scan(rest, np.array([0, len(rest)]), seen)
 
     def scan(batch: pd.DataFrame, bounds: np.ndarray, seen: set) -> Iterator[pd.DataFrame]:
-        nodes, n, sketches = batch["node"].to_numpy(), batch["n"].to_numpy(), batch["sketch"].tolist()
+        nodes, n, labels = (batch[c].to_numpy() for c in ("node", "n", "label"))
+        sketches = batch["sketch"].tolist()
         pairs = []
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             members = nodes[start:end].tobytes() if end - start < 100 else None
             if end - start > 1 and members not in seen:
-                pairs.append(_list_pairs(nodes[start:end], n[start:end], sketches[start:end]))
+                pairs.append(_list_pairs(nodes[start:end], n[start:end], labels[start:end],
+                                         sketches[start:end]))
                 if members:
                     seen.add(members)
         if len(seen) > 200_000:
             seen.clear()
         if pairs:
-            yield pd.DataFrame(np.unique(np.concatenate(pairs), axis=0), columns=["a", "b", "clear"])
+            yield pd.DataFrame(np.unique(np.concatenate(pairs), axis=0), columns=["a", "b"])
 
     return (lists.repartition("signature").sortWithinPartitions("signature", "node")
-            .mapInPandas(run, "a long, b long, clear long").where("a != b")
-            .groupBy("a", "b").agg(F.max("clear").alias("clear")))
+            .mapInPandas(run, "a long, b long").where("a != b").distinct())
 
 
 def _verify(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -201,7 +256,10 @@ def _verify(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = work_folder(spark, "join-tokens")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    keys = sets.join(wanted, "node").select("node", F.col("doc_id").alias("_id"), "text_key")
+    # Written first, so that Spark knows their size and moves the texts only if the keys are many.
+    (sets.join(wanted, "node").select("node", F.col("doc_id").alias("_id"), "text_key")
+     .write.parquet(f"{folder}/keys"))
+    keys = spark.read.parquet(f"{folder}/keys")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(keys, "text_key")
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -210,8 +268,8 @@ def _verify(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
                                 "tokens": [t.tobytes() for t in shingle_sets(batch["text"])]})
 
     (texts.where(F.col("doc_id").eqNullSafe(F.col("_id"))).select("node", "text")
-     .mapInPandas(tokens, "node long, tokens binary").write.parquet(folder))
-    held = spark.read.parquet(folder).dropDuplicates(["node"])
+     .mapInPandas(tokens, "node long, tokens binary").write.parquet(f"{folder}/tokens"))
+    held = spark.read.parquet(f"{folder}/tokens").dropDuplicates(["node"])
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -248,27 +306,24 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    whole = (described.join(sets.select("node", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")), "node")
-             .where(F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("text_key").eqNullSafe(F.col("_key"))))
+    (described.join(sets.select("node", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")), "node")
+     .where(F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("text_key").eqNullSafe(F.col("_key")))
+     .select("node", "n", "prefix", "sketch").dropDuplicates(["node"]).write.parquet(f"{folder}/whole"))
+    whole = spark.read.parquet(f"{folder}/whole")
+    _closest(whole).write.parquet(f"{folder}/closest")
+    _verify(docs, spark.read.parquet(f"{folder}/closest"), sets).write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    known = connected_components(links)
+    whole = whole.join(known, "node", "left").withColumn("label", F.coalesce("component", "node"))
+
     sizes = {r["n"]: r["count"] for r in sets.where("n <= 200").groupBy("n").count().collect()}
     signatures = _signatures(whole, choose_boundary(sizes))
-    # Most signatures stand alone; the lists that remain carry the sketches.
+    # Most signatures stand alone or in one group; the lists that remain carry the sketches.
     alike = Window.partitionBy("signature")
-    shared = (signatures.withColumns({"low": F.min("node").over(alike), "high": F.max("node").over(alike)})
+    shared = (signatures.withColumns({"low": F.min("label").over(alike), "high": F.max("label").over(alike)})
               .where("low < high").select("signature", "node"))
-    sketches = whole.select("node", "n", "sketch").dropDuplicates(["node"])
-    _candidates(shared.join(sketches, "node")).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-
-    nearest = pairs.where("clear = 1").groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    _verify(docs, nearest, sets).write.parquet(f"{folder}/links-1")
-    links = spark.read.parquet(f"{folder}/links-1")
-    known = connected_components(links)
-    end = lambda c: known.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}"))
-    apart = (pairs.join(end("a"), "a", "left").join(end("b"), "b", "left")
-             .where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b"))
-    apart.write.parquet(f"{folder}/apart")
-    links = links.unionByName(_verify(docs, spark.read.parquet(f"{folder}/apart"), sets))
+    _candidates(shared.join(whole.select("node", "n", "label", "sketch"), "node")).write.parquet(f"{folder}/pairs")
+    links = links.unionByName(_verify(docs, spark.read.parquet(f"{folder}/pairs"), sets))
 
     groups = sets.join(connected_components(links), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
