@@ -3,8 +3,10 @@
 A source that must give more words than it has gives every document a number of
 whole copies.  The rest is a sample: each document gets random odds divided by
 the odds of its inclusion probability, and the lowest ranks are taken until the
-source's target is reached.  Everything is DataFrame expressions; the draw for a
-document depends only on its id and a seed, so reruns agree.
+source's target is reached.  Documents that are large beside what a source misses
+are decided first, one by one, and the small ones fill what is left.  Everything is
+DataFrame expressions; the draw for a document depends only on its id and a seed, so
+reruns agree.
 """
 
 from __future__ import annotations
@@ -16,6 +18,11 @@ from shelfwise.llm.thresholds import budget_cuts
 from shelfwise.session import work_folder
 
 MOST_COPIES = 3
+# A document with more than this part of the words its source misses is large.
+LARGE_PART = 0.01
+# Large documents of a source that are decided one by one, lowest ranks first.  Together
+# they have LARGE_PART * LARGE_ROWS = 100 times the missing words, or they are all there are.
+LARGE_ROWS = 10_000
 
 
 def count_words(text: Column) -> Column:
@@ -60,11 +67,39 @@ def _pareto_rank(key: Column, chance: Column, seed: int) -> Column:
     return F.when(chance > 0, ratio / (1 + ratio)).otherwise(F.lit(1 - 2.0 ** -52))
 
 
+def _choose_large(units: DataFrame) -> DataFrame:
+    """Per source, the ranks of the large documents to take (``chosen``) and their words (``chosen_size``).
+
+    A large document is taken if it fits into what is still missing and either its draw is
+    within its chance or the small documents cannot fill the rest.
+    """
+    # Tables of one row per source are broadcast, so that no task gets all of a large source.
+    fitting = units.where(F.col("large") & (F.col("size") <= F.col("missing")))
+    first = budget_cuts(fitting, "source", F.col("rank"), F.lit(1), F.lit(LARGE_ROWS))
+    listed = F.col("large") & (F.col("size") <= F.col("missing")) & (F.col("rank") <= F.col("cut"))
+    lists = (_with_source(units, F.broadcast(first.select("source", "cut")), "left").groupBy("source").agg(
+        F.max("missing").alias("missing"),
+        F.sum(F.when(F.col("large"), 0).otherwise(F.col("size"))).alias("small_size"),
+        F.sort_array(F.collect_list(F.when(listed, F.struct("rank", "size")))).alias("large")))
+
+    def decide(state: Column, unit: Column) -> Column:
+        left = F.col("missing") - state["size"]
+        # Draw and chance have equal odds at rank 1/2.
+        taken = (unit["size"] <= left) & ((unit["rank"] <= 0.5) | (left > F.col("small_size")))
+        return F.when(taken, F.struct((state["size"] + unit["size"]).alias("size"),
+                                      F.concat(state["ranks"], F.array(unit["rank"])).alias("ranks"))
+                      ).otherwise(state)
+
+    nothing = F.struct(F.lit(0).cast("long").alias("size"), F.array().cast("array<double>").alias("ranks"))
+    return (lists.withColumn("state", F.aggregate("large", nothing, decide))
+            .select("source", F.col("state.ranks").alias("chosen"), F.col("state.size").alias("chosen_size")))
+
+
 def plan_copies(docs: DataFrame, seed: int = 17) -> DataFrame:
     """Columns of ``docs`` with ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``.  A null source is a source of its own.
-    Repeated rows share one draw and so are taken alike.  After the sample, the one
+    Rows of one id share one draw and so are taken alike.  After the sample, the one
     document whose size is nearest to what is still missing is added if that brings the
     source nearer to its target.  A source without words gets no copies.
     """
@@ -82,20 +117,37 @@ def plan_copies(docs: DataFrame, seed: int = 17) -> DataFrame:
     goals = spark.read.parquet(goals_at)
 
     draw = _pareto_rank(F.col("doc_id"), F.col("chance"), seed)
-    drawn = _with_source(sizes, goals).where("chance > 0 and size > 0").withColumn("rank", draw)
-    cuts = budget_cuts(drawn, "source", F.col("rank"), F.col("size"), F.col("missing"))
-    filled = _with_source(goals, cuts).withColumn("gap", F.col("missing") - F.col("filled"))
-    nearest = F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "rank", "gap"))
-    last = (_with_source(drawn.select("source", "size", "rank"), filled.select("source", "cut", "gap"))
-            .where("rank > cut").groupBy("source").agg(nearest.alias("n"))
-            .select("source", F.when(F.col("n.off") < F.col("n.gap"), F.col("n.rank")).alias("added")))
+    # Rows of one id are taken together, so their sizes count together.
+    (_with_source(sizes, goals).where("chance > 0 and size > 0").withColumn("rank", draw)
+     .groupBy("source", "rank").agg(F.sum("size").alias("size"), F.min("size").alias("least"))
+     .write.parquet(f"{folder}-units"))
+    bound = F.col("missing") * LARGE_PART
+    units = (_with_source(spark.read.parquet(f"{folder}-units"), goals.select("source", "missing"))
+             .withColumn("large", F.col("size") > bound))
+    _choose_large(units).write.parquet(f"{folder}-large")
+    chosen = spark.read.parquet(f"{folder}-large")
+    small = _with_source(units.where(~F.col("large")), chosen)
+    cuts = budget_cuts(small, "source", F.col("rank"), F.col("size"), F.col("missing") - F.col("chosen_size"))
+    filled = (_with_source(chosen, cuts, "left").withColumn("cut", F.coalesce("cut", F.lit(-1.0)))
+              .withColumn("filled", F.col("chosen_size") + F.coalesce("filled", F.lit(0))))
+    gap = F.col("missing") - F.col("filled")
+    below = F.col("rank") <= F.col("cut")
+    untaken = (_with_source(units, F.broadcast(filled))
+               .where(~F.array_contains("chosen", F.col("rank")) & (F.col("large") | ~below)))
+    nearest = F.min(F.struct(F.abs(F.col("size") - gap).alias("off"), "rank", gap.alias("gap")))
+    # Large only by their number of rows: the size of one row does not tell.
+    repeated = F.collect_list(F.when(below & (F.col("least") <= bound), F.col("rank")))
+    last = (untaken.groupBy("source").agg(nearest.alias("n"), repeated.alias("passed"))
+            .select("source", "passed", F.when(F.col("n.off") < F.col("n.gap"), F.col("n.rank")).alias("added")))
     # Written first, so that Spark knows the size of this table of one row per source and
     # sends it to the documents rather than sorting all texts by source.
-    _with_source(_with_source(goals, cuts, "left"), last, "left").write.parquet(f"{folder}-plan")
+    (_with_source(_with_source(goals, filled, "left"), last, "left")
+     .withColumn("passed", F.coalesce("passed", F.array().cast("array<double>"))).write.parquet(f"{folder}-plan"))
     plan = spark.read.parquet(f"{folder}-plan")
 
     sized = docs.withColumn("size", count_words(F.col("text")))
-    taken = ((F.col("rank") <= F.col("cut")) | (F.col("rank") == F.col("added")))
+    taken = (F.array_contains("chosen", F.col("rank")) | (F.col("rank") == F.col("added"))
+             | (below & (F.col("size") <= bound) & ~F.array_contains("passed", F.col("rank"))))
     return (_with_source(sized, plan, "left").withColumn("rank", draw)
             .withColumn("copies", (F.col("whole") + F.when(
                 (F.col("chance") > 0) & (F.col("size") > 0) & taken, 1).otherwise(0)).cast("int"))

@@ -182,6 +182,17 @@ def test_mix_meets_targets(spark, docs, nothing):
     assert mixing.plan_copies(nothing).count() == 0
 
 
+def test_mix_meets_targets_beside_one_large_document(spark):
+    small = [(i, "w " * (1 + i % 40), "a" if i < 1500 else "b") for i in range(2900)]
+    # Source a cannot reach its target without the large text, and b cannot with it.
+    # In b, it is the rows of one id that are large together.
+    rows = small + [(-1, "w " * 40_000, "a")] + [(-2, "w " * 10, "b")] * 3200
+    mixed = mixing.plan_copies(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    got = mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("target"))
+    assert all(abs(r.taken - r.target) <= 20 for r in got.collect())
+    assert {r.copies for r in mixed.where("doc_id < 0").select("copies").collect()} == {1}
+
+
 def test_language_of_held_out_texts(spark, nothing):
     # Two made-up languages with different syllables.
     other = str.maketrans("kltvsp", "bcdfgh")
