@@ -25,8 +25,14 @@ def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those of no clear language."""
+    """Drop texts without letters and those of no clear language.
+
+    If no document names its language, there is nothing to tell languages by, and all texts
+    with letters stay.
+    """
     model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.predict(docs, model, carry=_numbered(docs))
     clear = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return _restored(found.where(clear), docs)

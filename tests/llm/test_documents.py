@@ -224,3 +224,9 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs):
     mixed = corpus_pipeline.mix_sources(spark, df, root)
     assert mixed.columns == df.columns and mixed.count() > 0
     assert corpus_pipeline.identify_language(spark, df, root).columns == df.columns
+
+
+def test_texts_stay_when_no_language_is_named(spark):
+    rows = [(0, "some words", None), (1, "12 !?", None), (2, None, None), (3, "日本語", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, df, "").collect()} == {0, 3}
