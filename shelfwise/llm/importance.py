@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ BUCKETS = 1 << 16
 PASSAGE = 512
 # Labelled documents that the target model is learned from, at most.
 LABELLED_ROWS = 500_000
+# Parts of about equal size that the draws are split into to find the last one selected.
+DRAW_BINS = 1024
 
 
 def _features(raws: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,12 +107,14 @@ def resample(docs: DataFrame, target: Column, share: float, key: str = "doc_id",
     (importance(docs, counts, [key]).withColumn("draw", F.col("log_importance") + noise)
      .write.parquet(folder))
     scored = spark.read.parquet(folder)
-    # The highest draw ranks first; the curve only spreads ranks over [0, 1).
-    rank = 1 / (1 + F.exp(F.col("draw") / 4)) * (1 - 2.0 ** -40)
-    ranked = scored.where("draw is not null").select(F.lit(0).alias("all"), rank.alias("rank"))
+    # The highest draw ranks first.
+    ranked = scored.where("draw is not null").select(F.lit(0).alias("all"), (-F.col("draw")).alias("rank"))
+    edges = ranked.approxQuantile("rank", [i / DRAW_BINS for i in range(1, DRAW_BINS)], 0.25 / DRAW_BINS)
+    splits = [float("-inf"), *sorted(set(edges) or {0.0}), float("inf")]
+    ranked = Bucketizer(splits=splits, inputCol="rank", outputCol="bin").transform(ranked)
     wanted = round(share * scored.count())
-    cut = budget_cuts(ranked, "all", F.col("rank"), F.lit(1), F.lit(wanted)).select("cut").first()
-    selected = F.coalesce(rank <= (cut[0] if cut else -1.0), F.lit(False))
+    cut = budget_cuts(ranked, "all", F.col("rank"), F.lit(1), F.lit(wanted), F.col("bin")).select("cut").first()
+    selected = F.coalesce(-F.col("draw") <= (cut[0] if cut else float("-inf")), F.lit(False))
     return scored.withColumn("selected", selected)
 
 

@@ -214,6 +214,14 @@ def test_importance_prefers_target_like_texts(spark, docs):
     assert len(chosen) == round(0.4 * 401) and all(i % 2 == 0 for i in chosen)
 
 
+def test_share_is_selected_among_very_unlikely_texts(spark):
+    rows = [(i, " ".join(words(60, i)) if i % 2 else "@@ ## spam " * 200 + str(i), i % 2 == 1) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    found = importance.resample(df, F.col("good"), 0.9)
+    assert found.where("draw < -150").count() > 100
+    assert found.where("selected").count() == 360
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs):
     df, _ = docs
     benchmark = spark.createDataFrame([(1, " ".join(words(90, 2)[:30]))], "item_id long, text string")
