@@ -38,16 +38,21 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, sample_rows: int = 8_000, vocabulary: int = 120_000,
-        longest_gram: int = 4) -> LanguageModel:
+        longest_gram: int = 4, least_rows: int = 500) -> LanguageModel:
     """Learn from columns ``text`` and ``lang``; rows with a null in either are left out.
 
-    About ``sample_rows`` rows, chosen by a hash of their text, are read for the
-    model.  It keeps the ``vocabulary`` most frequent words, shared equally by the
+    About ``sample_rows`` different texts, chosen by a hash, are read for the model, but
+    of each language about ``least_rows`` or all there are.  It keeps the ``vocabulary`` most frequent words, shared equally by the
     languages, so its size does not depend on the corpus.
     """
-    known = labelled.where(F.col("lang").isNotNull()).select("text", "lang")
-    share = min(1.0, sample_rows / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    known = labelled.where("lang is not null and text is not null").select("text", "lang")
+    texts = dict(known.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
+    if not texts:
+        return LanguageModel([], ({}, np.zeros((0, 0))), [])
+    share = sample_rows / sum(texts.values())
+    limits = [(lang, int(min(1.0, max(share, least_rows / n)) * (1 << 30)) + 1) for lang, n in texts.items()]
+    limit = F.create_map(*[F.lit(x) for pair in limits for x in pair])[F.col("lang")]
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < limit).distinct()
     counts = (sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
               .where("word != ''").groupBy("lang", "word").count())
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())

@@ -207,6 +207,16 @@ def test_language_of_held_out_texts(spark, nothing):
     assert {r.lang_pred for r in language_id.predict(df, language_id.fit(nothing)).collect()} == {"und"}
 
 
+def test_rare_language_is_learned_and_copies_count_once(spark):
+    # Made-up languages: one with a text that fills most rows, and one with few rows.
+    other = str.maketrans("kltvsp", "bcdfgh")
+    rows = [(" ".join(words(30, s)), "one") for s in range(400)] + [("copied", "one")] * 3000
+    rows += [(" ".join(words(30, s)).translate(other), "two") for s in range(3)]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), sample_rows=20)
+    assert model.languages == ["one", "two"]
+    assert "copied" not in model.words[0]  # words met once are left to the n-grams
+
+
 def test_importance_prefers_target_like_texts(spark, docs):
     rows = [(i, " ".join(words(60, i)) + (" @@ ## spam" * 20 if i % 2 else ""), i % 4 == 0) for i in range(400)]
     df = spark.createDataFrame(rows + [(400, None, None)], "doc_id long, text string, good boolean")
