@@ -33,7 +33,7 @@ STANDS_FOR = 50
 TOP = 2000
 NO_LANGUAGE = "und"
 # Bytes of text that a task mines as one shard.
-SHARD_BYTES = 32_000_000
+SHARD_BYTES = 12_000_000
 TABLE_BITS = 1 << 27
 _SEPARATORS = b".,;:!?\n\v\f\r"
 _SEPARATOR = re.compile("[" + _SEPARATORS.decode() + "]")
@@ -153,8 +153,7 @@ def count_phrases(docs: DataFrame, table: np.ndarray, longest: int, least: int,
                     for length, at, found in read.keys(longest, shared.value):
                         chosen = contains(shared.value, found)
                         keys.append(found[chosen])
-                        begins.append(base + read.starts[at[chosen]])
-                        ends.append(base + read.ends[at[chosen] + length - 1])
+    XX
                     texts.append(read.data.lower())
                     base += len(read.data)
                 _, first, counts = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
