@@ -153,7 +153,8 @@ def count_phrases(docs: DataFrame, table: np.ndarray, longest: int, least: int,
                     for length, at, found in read.keys(longest, shared.value):
                         chosen = contains(shared.value, found)
                         keys.append(found[chosen])
-    XX
+                        begins.append((base + read.starts[at[chosen]]).astype(np.int32))
+                        ends.append((base + read.ends[at[chosen] + length - 1]).astype(np.int32))
                     texts.append(read.data.lower())
                     base += len(read.data)
                 _, first, counts = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
