@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.text_hashes import BUFFER_BYTES, buffers, mix, word_hashes
+from shelfwise.llm.text_hashes import buffers, mix, word_hashes
 from shelfwise.session import work_folder
 
 LEAST_COUNT = 10
@@ -33,7 +33,9 @@ STANDS_FOR = 50
 TOP = 2000
 NO_LANGUAGE = "und"
 # Bytes of text that a task mines as one shard.
-SHARD_BYTES = 12_000_000
+SHARD_BYTES = 8_000_000
+# Bytes hashed at a time, and the least length of a part of a longer text.
+HASHED_BYTES = 500_000
 TABLE_BITS = 1 << 27
 _SEPARATORS = b".,;:!?\n\v\f\r"
 _SEPARATOR = re.compile("[" + _SEPARATORS.decode() + "]")
@@ -46,8 +48,8 @@ def _cut(texts: pd.Series) -> Iterator[str]:
     """The texts, very long ones in several parts that end where a piece does."""
     for text in texts:
         begin = 0
-        while len(text) - begin > BUFFER_BYTES // 4:
-            mark = _SEPARATOR.search(text, begin + BUFFER_BYTES // 4)
+        while len(text) - begin > HASHED_BYTES:
+            mark = _SEPARATOR.search(text, begin + HASHED_BYTES)
             end = mark.end() if mark else len(text)
             yield text[begin:end]
             begin = end
@@ -97,7 +99,7 @@ def _shards(batches: Iterator[pd.DataFrame], shard_bytes: int) -> Iterator[list[
     held, size = defaultdict(list), 0
     for batch in batches:
         for language, texts in batch.groupby("lang", sort=False)["text"]:
-            for raws in buffers(_cut(texts)):
+            for raws in buffers(_cut(texts), HASHED_BYTES):
                 held[language].append(raws)
                 size += sum(map(len, raws))
                 if size >= shard_bytes:
