@@ -20,6 +20,8 @@ from shelfwise.llm.text_hashes import ALPHANUMERIC, buffers, word_hashes
 WINDOW = 13
 # A larger benchmark is searched for in blocks of this many bytes of text.
 BLOCK_BYTES = 32_000_000
+# Windows that a task looks up at once.
+WINDOWS_AT_ONCE = 100_000
 # Words are ordered by the top 21 bits of their hash, so three fit one sort key.
 _CODE_BITS = 21
 _FINDINGS = "_n_words long, _spans array<array<int>>, _items array<string>"
@@ -73,45 +75,57 @@ class SuffixArray:
 
 @dataclass
 class Windows:
-    """Benchmark windows to look up: bounds of their sort keys, word hashes, lengths, item names."""
+    """Benchmark windows to look up: bounds of their sort keys, word hashes, lengths, items."""
 
     low: np.ndarray
     high: np.ndarray
     words: np.ndarray
     length: np.ndarray
     item: np.ndarray
-    names: list[str | None]
-
-    @staticmethod
-    def of(names: list[str | None], texts: list[str | None]) -> Windows:
-        words, offsets = word_hashes([(t or "").encode("utf-8", "replace") for t in texts], ALPHANUMERIC)
-        counts = np.diff(offsets)
-        item = np.repeat(np.arange(len(texts)), counts)
-        at = np.arange(len(words))
-        length = np.minimum(counts, WINDOW)[item]
-        at = at[at + length <= offsets[1:][item]]
-        item, length = item[at], length[at]
+
+
+class Benchmark:
+    """The words of some benchmark items, a hash each, and where each item's words begin.
+
+    Windows overlap, so only words are sent to tasks, which lay out some windows at a time.
+    """
+
+    def __init__(self, names: list[str | None], texts: list[str | None]):
+        self.names = names
+        self.words, self.offsets = word_hashes([(t or "").encode("utf-8", "replace") for t in texts], ALPHANUMERIC)
+        self._only: Windows | None = None
+
+    def windows(self) -> Iterator[Windows]:
+        """All windows, ``WINDOWS_AT_ONCE`` at most in each part; a single part is kept."""
+        if self._only is None:
+            counts = np.diff(self.offsets)
+            item = np.repeat(np.arange(len(counts)), counts)
+            length = np.minimum(counts, WINDOW)[item]
+            at = np.flatnonzero(np.arange(len(item)) + length <= self.offsets[1:][item])
+            for begin in range(0, len(at), WINDOWS_AT_ONCE):
+                part = at[begin:begin + WINDOWS_AT_ONCE]
+                laid = self._lay_out(part, item[part], length[part])
+                if len(at) <= WINDOWS_AT_ONCE:
+                    self._only = laid
+                yield laid
+        else:
+            yield self._only
+
+    def _lay_out(self, at: np.ndarray, item: np.ndarray, length: np.ndarray) -> Windows:
         steps = np.arange(3 * ((WINDOW + 2) // 3))
         inside = steps < length[:, None]
-        padded = np.append(words, np.zeros(len(steps), np.uint64))[at[:, None] + steps]
+        padded = np.append(self.words, np.zeros(len(steps), np.uint64))[at[:, None] + steps]
         codes = (padded >> np.uint64(64 - _CODE_BITS)).astype(np.int64)
 
         def keys(filler: int) -> np.ndarray:
             c = np.where(inside, codes, filler).reshape(len(at), -1, 3)
             return (c[..., 0] << 2 * _CODE_BITS) | (c[..., 1] << _CODE_BITS) | c[..., 2]
 
-        return Windows(keys(0), keys((1 << _CODE_BITS) - 1), np.where(inside, padded, 0)[:, :WINDOW],
-                       length, item, names)
+        return Windows(keys(0), keys((1 << _CODE_BITS) - 1), np.where(inside, padded, 0)[:, :WINDOW], length, item)
 
 
-def _search(raws: list[bytes], windows: Windows):
-    """Word counts of the texts, matches as (text, first word, word after), (text, item) pairs."""
-    words, offsets = word_hashes(raws, ALPHANUMERIC)
-    counts = np.diff(offsets)
-    empty = np.zeros((0, 3), np.int64)
-    if not len(words) or not len(windows.length):
-        return counts, empty, empty[:, :2]
-    suffixes = SuffixArray(words)
+def _find(suffixes: SuffixArray, offsets: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows occur, as (text, first word, word after), and (text, item) pairs."""
     start, end = suffixes.find(windows.low, windows.high)
     found = np.maximum(end - start, 0)
     window = np.repeat(np.arange(len(found)), found)
@@ -121,12 +135,25 @@ def _search(raws: list[bytes], windows: Windows):
     # Sort keys hold only part of each hash, and a window must end in its own text.
     exact = at + length <= offsets[text + 1]
     steps = np.arange(WINDOW)
-    padded = np.append(words, np.zeros(WINDOW, np.uint64))
+    padded = np.append(suffixes.words, np.zeros(WINDOW, np.uint64))
     same = (padded[at[:, None] + steps] == windows.words[window]) | (steps >= length[:, None])
     keep = exact & same.all(axis=1)
     at, length, text = at[keep], length[keep], text[keep]
-    spans = np.unique(np.stack([text, at - offsets[text], at - offsets[text] + length], axis=1), axis=0)
-    return counts, spans, np.unique(np.stack([text, windows.item[window[keep]]], axis=1), axis=0)
+    return (np.stack([text, at - offsets[text], at - offsets[text] + length], axis=1),
+            np.stack([text, windows.item[window[keep]]], axis=1))
+
+
+def _search(raws: list[bytes], benchmark: Benchmark):
+    """Word counts of the texts, matches as (text, first word, word after), (text, item) pairs."""
+    words, offsets = word_hashes(raws, ALPHANUMERIC)
+    spans, pairs = [np.zeros((0, 3), np.int64)], [np.zeros((0, 2), np.int64)]
+    if len(words) and len(benchmark.words):
+        suffixes = SuffixArray(words)
+        for windows in benchmark.windows():
+            found = _find(suffixes, offsets, windows)
+            spans.append(found[0])
+            pairs.append(found[1])
+    return np.diff(offsets), np.unique(np.concatenate(spans), axis=0), np.unique(np.concatenate(pairs), axis=0)
 
 
 def _join_spans(spans: list) -> list[list[int]]:
@@ -139,9 +166,9 @@ def _join_spans(spans: list) -> list[list[int]]:
     return joined
 
 
-def _search_block(docs: DataFrame, windows: Windows) -> DataFrame:
-    """Add what one block of windows finds to the findings columns of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(windows)
+def _search_block(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """Add what one block of the benchmark finds to the findings columns of ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(benchmark)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -184,10 +211,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: dict[str, Co
         texts.append(text)
         size += len(text or "")
         if size >= block_bytes:
-            found, blocks = _search_block(found, Windows.of(names, texts)), blocks + 1
+            found, blocks = _search_block(found, Benchmark(names, texts)), blocks + 1
             names, texts, size = [], [], 0
     if names or not blocks:
-        found = _search_block(found, Windows.of(names, texts))
+        found = _search_block(found, Benchmark(names, texts))
     return found.select(*keep, F.col("_n_words").alias("n_words"), F.col("_spans").alias("spans"),
                         F.col("_items").alias("items"))
 

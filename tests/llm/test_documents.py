@@ -94,6 +94,19 @@ def test_benchmark_passages_equal_word_by_word_search(spark, docs, nothing):
         got = found.select("doc_id", "n_words", decontamination.hit_words(), "items").collect()
         assert as_strings(got) == as_strings(expected)
     assert decontamination.find_contamination(nothing, benchmark, {"doc_id": F.col("doc_id")}).count() == 0
+    for wordless in (benchmark.limit(0), benchmark.where("item_id in (3, 4)")):
+        found = decontamination.find_contamination(df, wordless, {"doc_id": F.col("doc_id")}).collect()
+        assert len(found) == len(rows) and not any(r.spans or r["items"] for r in found)
+
+
+def test_windows_in_parts_find_the_same(monkeypatch):
+    texts = [" ".join(words(400, 5)).encode(), b"", " ".join(words(60, 6)).encode()]
+    benchmark = lambda: decontamination.Benchmark(["a", "b"], [" ".join(words(400, 5)[100:200]), " ".join(words(60, 6)[5:9])])
+    whole = decontamination._search(texts, benchmark())
+    monkeypatch.setattr(decontamination, "WINDOWS_AT_ONCE", 7)
+    parts = decontamination._search(texts, benchmark())
+    assert [sorted(map(tuple, x.tolist())) for x in parts[1:]] == [sorted(map(tuple, x.tolist())) for x in whole[1:]]
+    assert len(whole[1]) == 89 and whole[2].tolist() == [[0, 0], [2, 1]]
 
 
 def test_repeated_passages_equal_byte_search(docs, nothing):
