@@ -31,9 +31,9 @@ _STATES, _SYMBOLS = 7, 10
 HERE, BEFORE = 1, 2  # marks: a piece begins at this character, at the one before
 
 _CHUNK = 512
-_CHARACTERS = 2_000_000
+_CHARACTERS = 500_000
 # Different pieces whose tokens a task keeps before it starts afresh.
-_KEPT_PIECES = 500_000
+_KEPT_PIECES = 200_000
 # Pieces that the library is given at once.
 _LINE = 256
 _BASE = 0x9E3779B97F4A7C15
