@@ -1,9 +1,9 @@
 """HTML scoped to the storefront page template, as built-in Column expressions.
 
 There is no HTML parser on the JVM side of Spark, and a Python parser per
-row would be the slow path.  Pages come from one storefront template, so
-the selectors the jobs need are written as regular expressions over the
-page text after comments, scripts and styles are removed.  Everything here
+row would be the slow path.  So each page is read once into the list of its
+tags with their depth, after comments, scripts and styles are removed, and the
+selectors the jobs need are array expressions over that list.  Everything here
 runs inside Spark, row by row, with no data leaving the executor.
 """
 
@@ -26,8 +26,6 @@ _WINDOWS = {f"{n}": bytes([n]).decode("cp1252", "ignore") or chr(n) for n in ran
 _VOID = ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"]
 
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)|<style\b.*?(?:</style\s*>|$)"
-# The value ends at the quote it began with.
-_ATTR = r"""\s*=\s*["']((?<=")[^"]*(?=")|(?<=')[^']*(?='))["']"""
 
 
 def decode_utf8(body: Column) -> Column:
@@ -77,122 +75,165 @@ def element_text(inner_html: Column) -> Column:
     return F.array_join(F.transform(nodes, lambda t: strip_space(decode_entities(t))), "")
 
 
-def first_match(html: Column, pattern: str, group: int = 1) -> Column:
-    """Group ``group`` of the first match of ``pattern``, NULL when nothing matches."""
-    return F.try_element_at(F.regexp_extract_all(html, F.lit(pattern), group), F.lit(1))
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def first_element_inner(html: Column, tag: str) -> Column:
-    """Inner HTML of the first ``<tag>`` element, NULL if there is none."""
-    return first_match(html, rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}\s*>")
+# -- elements ---------------------------------------------------------------------------
+def tag_list(markup: Column) -> Column:
+    """The page's tags in order, each with the text after it and its place among the elements.
 
+    array<struct<tag, text, name, closing, level, at>>: ``level`` is the depth of the element that
+    an opening tag begins, and the depth left after a closing one; ``at`` is the position from 1.
+    A closing tag ends all elements opened since its own; one that ends nothing is ignored.
+    """
+    pieces = F.regexp_extract_all(markup, F.lit("<[^>]*>[^<]*"), 0)
+    named = lambda p: F.lower(F.regexp_extract(p, r"^</?([a-zA-Z][\w-]*)", 1))
+    single, opening, closing = range(3)
+    tags = F.transform(pieces, lambda p: _let(named(p), lambda name: F.struct(
+        F.substring(p, F.lit(1), F.instr(p, F.lit(">"))).alias("tag"),
+        F.substring(p, F.instr(p, F.lit(">")) + 1, F.length(p)).alias("text"), name.alias("name"),
+        F.when(F.startswith(p, F.lit("</")), closing)
+        .when((name == "") | name.isin(_VOID) | (F.substring(p, F.instr(p, F.lit(">")) - 1, F.lit(1)) == "/"), single).otherwise(opening).alias("kind"))))
+
+    def place(acc: Column, t: Column) -> Column:
+        # Names of the open elements, the innermost first; how many are open before each tag.
+        stack, name = acc["stack"], t["name"]
+        ended = F.array_position(stack, name).cast("int")
+        after = (F.when(t["kind"] == opening, F.concat(F.array(name), stack))
+                 .when(t["kind"] == closing, F.slice(stack, ended + 1, F.size(stack))).otherwise(stack))
+        return F.struct(after.alias("stack"), F.array_append(acc["open"], F.size(stack)).alias("open"))
+
+    start = F.struct(F.array().cast("array<string>").alias("stack"), F.array().cast("array<int>").alias("open"))
+    after = lambda end: F.when(F.size(end["open"]) > 0, F.array_append(
+        F.slice(end["open"], F.lit(2), F.size(end["open"])), F.size(end["stack"]))).otherwise(end["open"])
+    return _let(tags, lambda ts: F.transform(
+        F.arrays_zip(ts.alias("t"), F.aggregate(ts, start, place, after).alias("open")), lambda z, i: F.struct(
+            *[z["t"][c].alias(c) for c in ("tag", "text", "name")], (z["t"]["kind"] == closing).alias("closing"),
+            (z["open"] + (z["t"]["kind"] == single).cast("int")).alias("level"), (i + 1).alias("at"))))
+
+
+def attribute(tag: Column, name: str) -> Column:
+    """Value of an attribute of an opening tag, NULL if it has none."""
+    quoted = F.regexp_extract(tag, rf"""(?is)\s{name}\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", 1)
+    return _let(quoted, lambda q: F.when(q.rlike("""^["']"""), F.substring(q, F.lit(2), F.length(q) - 2))
+                .when(q != "", q))
+
+
+def has_class(tag: Column, *names: str) -> Column:
+    """True when the white-space separated classes of an opening tag contain every name."""
+    classes = F.split(strip_space(attribute(tag, "class")), r"\s+")
+    return F.coalesce(F.size(F.array_intersect(classes, F.lit(list(names)))) == len(set(names)), F.lit(False))
+
+
+def elements(tags: Column, name: str, *classes: str) -> Column:
+    """Opening tags of all elements of that name and classes, in document order."""
+    def wanted(t: Column) -> Column:
+        named = ~t["closing"] & (t["name"] == name)
+        return named & has_class(t["tag"], *classes) if classes else named
+
+    return F.filter(tags, wanted)
+
+
+def _until_closed(rest: Column, level: Column) -> Column:
+    """The tags up to the one that leaves fewer than ``level`` elements open."""
+    def cut(tags: Column) -> Column:
+        end = F.array_position(F.transform(tags, lambda t: t["closing"] & (t["level"] < level)), True).cast("int")
+        return _let(end, lambda e: F.when(e > 0, F.slice(tags, F.lit(1), e - 1)).otherwise(tags))
+
+    return _let(rest, cut)
+
+
+def inside(tags: Column, element: Column) -> Column:
+    """The tags inside an element of the page; ``tags`` is the whole page's list."""
+    rest = F.slice(tags, element["at"] + 1, F.size(tags))
+    return _until_closed(rest, element["level"])
+
+
+def within(tags: Column, outer: Column, name: str, *classes: str) -> Column:
+    """Elements inside any of the ``outer`` ones, in document order."""
+    return F.flatten(F.transform(outer, lambda e: elements(inside(tags, e), name, *classes)))
 
-def has_class(class_attr: Column, name: str) -> Column:
-    """True when the white-space separated class list contains ``name``."""
-    return F.array_contains(F.split(strip_space(class_attr), r"\s+"), name)
 
+def first(items: Column) -> Column:
+    return F.try_element_at(items, F.lit(1))
 
-def class_attr_pattern(tag: str, cls: str) -> str:
-    """Pattern of an opening ``<tag>`` whose class list contains ``cls``."""
-    return (rf"""<{tag}\b[^>]*?\bclass\s*=\s*["'](?:[^"']*\s)?{cls}(?:\s[^"']*)?["'][^>]*>""")
+
+def text_of(tags: Column, element: Column) -> Column:
+    """Element text: entities decoded, each text node stripped, joined with nothing; NULL without an element."""
+    def read(e: Column) -> Column:
+        nodes = F.concat(F.array(e["text"]), F.transform(inside(tags, e), lambda t: t["text"]))
+        return F.array_join(F.transform(nodes, lambda t: strip_space(decode_entities(t))), "")
+
+    return _let(element, read)
 
 
 # -- template selectors ---------------------------------------------------------------
-def category_links(html: Column) -> Column:
+def category_links(tags: Column) -> Column:
     """Anchors of the list nested in the first list item of div.side_categories.
 
     Returns array<struct<href, name>> in document order; the first-level anchor
     (the all-books link) is not part of the nested list.
     """
-    block = first_match(html, r"(?is)" + class_attr_pattern("div", "side_categories")
-                        + r"(.*?)</div\s*>")
-    nested = first_match(block, r"(?is)<li\b[^>]*>.*?<ul\b[^>]*>(.*?)</ul\s*>")
-    anchor = r"(?is)<a\b[^>]*?\bhref" + _ATTR + r"[^>]*>(.*?)</a\s*>"
-    hrefs = F.regexp_extract_all(F.coalesce(nested, F.lit("")), F.lit(anchor), 1)
-    names = F.regexp_extract_all(F.coalesce(nested, F.lit("")), F.lit(anchor), 2)
-    return F.transform(F.arrays_zip(hrefs.alias("href"), names.alias("inner")),
-                       lambda a: F.struct(a["href"].alias("href"),
-                                          element_text(a["inner"]).alias("name")))
-
-
-def next_page_href(html: Column) -> Column:
+    item = first(within(tags, F.array(first(elements(tags, "div", "side_categories"))), "li"))
+    nested = first(within(tags, F.array(item), "ul"))
+    links = F.transform(within(tags, F.array(nested), "a"), lambda a: F.struct(
+        attribute(a["tag"], "href").alias("href"), text_of(tags, a).alias("name")))
+    return F.coalesce(F.filter(links, lambda a: a["href"].isNotNull()),
+                      F.array().cast("array<struct<href:string,name:string>>"))
+
+
+def _hrefs(anchors: Column) -> Column:
+    return F.filter(F.transform(anchors, lambda a: attribute(a["tag"], "href")), lambda h: h.isNotNull())
+
+
+def next_page_href(tags: Column) -> Column:
     """href of the first anchor inside li.next, NULL when there is none."""
-    return first_match(html, r"(?is)" + class_attr_pattern("li", "next")
-                       + r".*?<a\b[^>]*?\bhref" + _ATTR)
-
-
-def product_hrefs(html: Column) -> Column:
-    """hrefs of the anchor inside h3 of each article.product_pod, in document order."""
-    articles = F.regexp_extract_all(
-        html, F.lit(r"(?is)" + class_attr_pattern("article", "product_pod")
-                    + r"(.*?)</article\s*>"), 1)
-    link = r"(?is)<h3\b[^>]*>(?:(?!</h3).)*?<a\b[^>]*?\bhref" + _ATTR
-    return F.flatten(F.transform(articles, lambda a: F.regexp_extract_all(a, F.lit(link), 1)))
-
-
-def _first_sibling_inner(html: Column, tag: str) -> Column:
-    """Inner HTML of the first ``<tag>`` in ``html`` that no other element holds, NULL if none."""
-    before, within, closed, absent = range(4)
-
-    def read(acc: Column, piece: Column) -> Column:
-        name = F.lower(F.regexp_extract(piece, r"^</?([a-zA-Z][\w-]*)", 1))
-        closing, state, depth = piece.startswith("</"), acc["state"], acc["depth"]
-        flat = (name == "") | name.isin(_VOID) | piece.rlike("^<[^>]*/>")
-        found = (state == before) & (depth == 0) & (name == tag) & ~closing
-        after = (F.when(found, F.lit(within))
-                 .when((state == within) & closing & (name == tag), F.lit(closed))
-                 .when((state == before) & closing & (depth == 0), F.lit(absent)).otherwise(state))
-        deeper = (F.when((state != before) | flat | found, depth)
-                  .when(closing, depth - 1).otherwise(depth + 1))
-        text = (F.when(found, F.regexp_replace(piece, "^<[^>]*>", ""))
-                .when((state == within) & (after == within), F.concat(acc["text"], piece))
-                .otherwise(acc["text"]))
-        return F.struct(after.alias("state"), deeper.alias("depth"), text.alias("text"))
-
-    start = F.struct(F.lit(before).alias("state"), F.lit(0).alias("depth"), F.lit("").alias("text"))
-    end = F.aggregate(F.regexp_extract_all(html, F.lit("<[^>]*>[^<]*"), 0), start, read)
-    return F.when(end["state"] == closed, end["text"])
-
-
-def description_inner(html: Column) -> Column:
-    """Inner HTML of the first p that follows the #product_description element as a sibling."""
-    after = first_match(
-        html, r"""(?is)<(\w+)\b[^>]*?\bid\s*=\s*["']product_description["'][^>]*>.*?</\1\s*>(.*)""",
-        2)
-    return _first_sibling_inner(after, "p")
-
-
-def rating_classes(html: Column) -> Column:
+    return first(_hrefs(within(tags, elements(tags, "li", "next"), "a")))
+
+
+def product_hrefs(tags: Column) -> Column:
+    """hrefs of the anchors inside h3 of each article.product_pod, in document order."""
+    return _hrefs(within(tags, within(tags, elements(tags, "article", "product_pod"), "h3"), "a"))
+
+
+def title(tags: Column) -> Column:
+    """Element text of the first h1."""
+    return text_of(tags, first(elements(tags, "h1")))
+
+
+def description(tags: Column) -> Column:
+    """Element text of the first p that follows the #product_description element as a sibling."""
+    marked = first(F.filter(tags, lambda t: ~t["closing"] & F.coalesce(
+        attribute(t["tag"], "id") == "product_description", F.lit(False))))
+
+    def sibling(m: Column) -> Column:
+        after = _until_closed(F.slice(tags, m["at"] + 1, F.size(tags)), m["level"] - 1)
+        return first(F.filter(after, lambda t: ~t["closing"] & (t["name"] == "p") & (t["level"] == m["level"])))
+
+    return text_of(tags, _let(marked, sibling))
+
+
+def rating_classes(tags: Column) -> Column:
     """Class list of the first p whose classes include star-rating (NULL if none)."""
-    classes = F.regexp_extract_all(html, F.lit(r"(?is)<p\b[^>]*?\bclass" + _ATTR), 1)
-    rated = F.filter(classes, lambda c: has_class(c, "star-rating"))
-    return F.try_element_at(rated, F.lit(1))
+    return attribute(first(elements(tags, "p", "star-rating"))["tag"], "class")
 
 
-def rating_word(html: Column) -> Column:
+def rating_word(tags: Column) -> Column:
     """Second class token of the first p.star-rating, verbatim; NULL if missing."""
-    return F.try_element_at(F.split(strip_space(rating_classes(html)), r"\s+"), F.lit(2))
+    return F.try_element_at(F.split(strip_space(rating_classes(tags)), r"\s+"), F.lit(2))
 
 
-def attribute_rows(html: Column) -> Column:
+def attribute_rows(tags: Column) -> Column:
     """Rows of every table.table.table-striped as array<struct<header, value, complete>>."""
-    opening = F.regexp_extract_all(html, F.lit(r"(?is)<table\b([^>]*)>"), 1)
-    inners = F.regexp_extract_all(html, F.lit(r"(?is)<table\b[^>]*>(.*?)</table\s*>"), 1)
-    tables = F.arrays_zip(opening.alias("attrs"), inners.alias("inner"))
-
-    def striped(t):
-        cls = F.regexp_extract(t["attrs"], r"""(?is)\bclass\s*=\s*["']([^"']*)["']""", 1)
-        return has_class(cls, "table") & has_class(cls, "table-striped")
-
-    def rows_of(t):
-        trs = F.regexp_extract_all(t["inner"], F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"), 1)
-        return F.transform(trs, lambda tr: F.struct(
-            element_text(first_element_inner(tr, "th")).alias("header"),
-            element_text(first_element_inner(tr, "td")).alias("value"),
-            (first_element_inner(tr, "th").isNotNull()
-             & first_element_inner(tr, "td").isNotNull()).alias("complete")))
-
-    return F.flatten(F.transform(F.filter(tables, striped), rows_of))
+    rows = within(tags, elements(tags, "table", "table", "table-striped"), "tr")
+
+    cells = F.transform(rows, lambda tr: _let(inside(tags, tr), lambda own: F.struct(
+        first(elements(own, "th")).alias("th"), first(elements(own, "td")).alias("td"))))
+    return F.transform(cells, lambda c: F.struct(
+        text_of(tags, c["th"]).alias("header"), text_of(tags, c["td"]).alias("value"),
+        (c["th"].isNotNull() & c["td"].isNotNull()).alias("complete")))
 
 
 def attribute_value(rows: Column, header: str) -> Column:

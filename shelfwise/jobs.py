@@ -9,6 +9,7 @@ session's checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,8 +163,10 @@ def case_variant_category_names(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def validate_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reads the feed with the schema stored in its files, so a mismatch fails before any row."""
-    return feed.validate_feed_schema(spark.read.parquet(table_path(data_dir, "product_records")))
+    """Checks the schema that every file of the feed stores, so a mismatch fails before any row is read."""
+    records = spark.read.parquet(table_path(data_dir, "product_records"))
+    feed.check_part_schemas(spark, records.inputFiles())
+    return feed.validate_feed_schema(records)
 
 
 # -- catalogue loads ----------------------------------------------------------------
@@ -230,7 +233,7 @@ def _published(spark: SparkSession, purpose: str, table: str, rows: DataFrame) -
 
 def load_linked_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_load.load_linked_categories(_catalog_store(spark, data_dir),
-                                               _crawl(spark, data_dir).category_links(), "links")
+                                               _crawl(spark, data_dir, ["home_links"]).category_links(), "links")
 
 
 def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,8 +337,9 @@ def _crawl_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "crawl_pages")
 
 
-def _crawl(spark: SparkSession, data_dir: str) -> crawl.Crawl:
-    return crawl.Crawl(_crawl_pages(spark, data_dir))
+def _crawl(spark: SparkSession, data_dir: str, fields: Iterable[str] = crawl.PARSED) -> crawl.Crawl:
+    """The stored crawl, with only ``fields`` read from its markup."""
+    return crawl.Crawl(_crawl_pages(spark, data_dir), fields)
 
 
 def page_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,25 +351,25 @@ def page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).category_links()
+    return _crawl(spark, data_dir, ["home_links"]).category_links()
 
 
 def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).follow_pagination()
+    return _crawl(spark, data_dir, ["home_links", "next_href"]).follow_pagination()
 
 
 def pagination_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).pagination_anomalies()
+    return _crawl(spark, data_dir, ["home_links", "next_href"]).pagination_anomalies()
 
 
 def extract_product_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).product_links()
+    return _crawl(spark, data_dir, crawl.LINKS).product_links()
 
 
 def page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write which page answers each product link, and the links without a good one as rejects."""
     folder = work_folder(spark, "page-lookup")
-    _crawl(spark, data_dir).page_lookup().write.parquet(f"{folder}/links")
+    _crawl(spark, data_dir, crawl.LINKS).page_lookup().write.parquet(f"{folder}/links")
     found = spark.read.parquet(f"{folder}/links")
     rejects = found.where("status != 'ok'").select("url", F.concat(F.lit("page_"), "status").alias("reason"))
     write_table(rejects, table_path(folder, "rejects"))
@@ -373,31 +377,31 @@ def page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).frontier()
+    return _crawl(spark, data_dir, crawl.LINKS).frontier()
 
 
 def extract_product_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).product_fields()
+    return _crawl(spark, data_dir, crawl.PRODUCT).product_fields()
 
 
 def pivot_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).pivot_attributes()
+    return _crawl(spark, data_dir, crawl.TABLE).pivot_attributes()
 
 
 def category_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).category_name_conflicts()
+    return _crawl(spark, data_dir, ["home_links"]).category_name_conflicts()
 
 
 def crawl_coverage_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).coverage_per_site()
+    return _crawl(spark, data_dir, crawl.LINKS).coverage_per_site()
 
 
 def page_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).page_depth()
+    return _crawl(spark, data_dir, crawl.LINKS).page_depth()
 
 
 def unreachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).unreachable_pages(_crawl_pages(spark, data_dir))
+    return _crawl(spark, data_dir, crawl.LINKS).unreachable_pages(_crawl_pages(spark, data_dir))
 
 
 def _ingest_pages(store: TableStore, pages: crawl.Crawl) -> DataFrame:

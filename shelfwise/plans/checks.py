@@ -84,7 +84,7 @@ def duplicate_facts(fact_book: DataFrame) -> DataFrame:
             .groupBy("book_key", "category_key")
             .agg(F.count(F.lit(1)).cast("long").alias("facts"),
                  F.array_sort(F.collect_list("fact_id")).alias("fact_ids"),
-                 (F.count_distinct(F.to_json(measures)) == 1).alias("same_measures"))
+                 F.min(measures).eqNullSafe(F.max(measures)).alias("same_measures"))
             .where(F.col("facts") > 1))
 
 

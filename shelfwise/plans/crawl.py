@@ -12,6 +12,7 @@ step joins the newest level with the links, and there are as many steps as level
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -46,52 +47,56 @@ def page_decode(crawl_pages: DataFrame) -> DataFrame:
 
 def page_titles(crawl_pages: DataFrame) -> DataFrame:
     """Visible text of the first h1 of every fetched body (NULL without an h1)."""
-    markup = (crawl_pages.where(F.col("body").isNotNull())
-              .select("page_id", "url",
-                      H.markup_only(H.decode_utf8(F.col("body"))).alias("_html")))
-    return markup.select("page_id", "url",
-                         H.element_text(H.first_element_inner(F.col("_html"), "h1"))
-                         .alias("title"))
+    pages = crawl_pages.where(F.col("body").isNotNull()).select("page_id", "url", _tags().alias("_tags"))
+    return pages.select("page_id", "url", H.title(F.col("_tags")).alias("title"))
 
 
-def page_facts(crawl_pages: DataFrame) -> DataFrame:
-    """One compact row per fetch: status, kind, and the fields its kind needs."""
-    site = H.site_root(F.col("url"))
+def _tags() -> Column:
+    return H.tag_list(H.markup_only(H.decode_utf8(F.col("body"))))
+
+
+# Fields read from markup, with their types and the pages that have them.
+LINKS = {"home_links": "array<struct<href:string,name:string>>", "next_href": "string", "product_hrefs": "array<string>"}
+ATTRIBUTES = {"upc": "UPC", "price_text": "Price (excl. tax)", "tax_text": "Tax", "availability": "Availability",
+              "reviews_text": "Number of reviews"}
+PRODUCT = {"title": "string", "description": "string", "has_rating": "boolean", "rating_word": "string"}
+TABLE = {**dict.fromkeys(ATTRIBUTES, "string"), "bad_row": "boolean"}
+PARSED = {**LINKS, **PRODUCT, **TABLE}
+
+
+def page_facts(crawl_pages: DataFrame, fields: Iterable[str] = PARSED) -> DataFrame:
+    """One compact row per fetch: status, kind, and the fields its kind needs.
+
+    Only ``fields`` are read from the markup; others are NULL.
+    """
+    fields, site = set(fields), H.site_root(F.col("url"))
+    tags, rows, kind = F.col("_tags"), F.col("_rows"), F.col("kind")
+    # A chain may lead through any page, so every page's links count.
+    kinds = [HOME] * ("home_links" in fields) + [DETAIL] * bool(fields - set(LINKS))
+    read = F.lit(True) if fields & {"next_href", "product_hrefs"} else kind.isin(kinds)
     base = crawl_pages.select(
-        "page_id", "url", "fetched_at", "http_status",
+        "page_id", "url", "fetched_at", "http_status", "body",
         F.col("body").isNotNull().alias("has_body"),
         F.coalesce((F.col("http_status") == 200) & F.col("body").isNotNull(), F.lit(False)).alias("ok"),
-        site.alias("site"), page_kind(F.col("url"), site).alias("kind"),
-        H.markup_only(H.decode_utf8(F.col("body"))).alias("_html"))
-    html, kind = F.col("_html"), F.col("kind")
-    is_detail = kind == DETAIL
-    rows = F.when(is_detail, H.attribute_rows(html))
+        site.alias("site"), page_kind(F.col("url"), site).alias("kind"))
+    base = base.withColumn("_tags", F.when(read, _tags())).drop("body").withColumn(
+        "_rows", F.when(kind == DETAIL, H.attribute_rows(tags)) if fields & set(TABLE) else F.lit(None))
+    found = {
+        "home_links": F.when(kind == HOME, H.category_links(tags)),
+        "next_href": H.next_page_href(tags), "product_hrefs": H.product_hrefs(tags),
+        **{name: F.when(kind == DETAIL, value) for name, value in {
+            "title": H.title(tags), "description": H.description(tags),
+            "has_rating": H.rating_classes(tags).isNotNull(), "rating_word": H.rating_word(tags)}.items()},
+    }
+    if fields & set(TABLE):
+        found |= {name: H.attribute_value(rows, header) for name, header in ATTRIBUTES.items()}
+        found["bad_row"] = F.exists(rows, lambda r: ~r["complete"])
     return base.select(
         "page_id", "url", "fetched_at", "http_status", "has_body", "ok", "site", "kind",
-        F.when(kind == HOME, H.category_links(html)).alias("home_links"),
-        # A chain may lead through any page, so every page's links count.
-        H.next_page_href(html).alias("next_href"),
-        H.product_hrefs(html).alias("product_hrefs"),
-        F.when(is_detail, H.element_text(H.first_element_inner(html, "h1"))).alias("title"),
-        F.when(is_detail, H.element_text(H.description_inner(html))).alias("description"),
-        F.when(is_detail, H.rating_classes(html).isNotNull()).alias("has_rating"),
-        F.when(is_detail, H.rating_word(html)).alias("rating_word"),
-        rows.alias("_rows"),
-    ).select(
-        "*",
-        H.attribute_value(F.col("_rows"), "UPC").alias("upc"),
-        H.attribute_value(F.col("_rows"), "Price (excl. tax)").alias("price_text"),
-        H.attribute_value(F.col("_rows"), "Tax").alias("tax_text"),
-        H.attribute_value(F.col("_rows"), "Availability").alias("availability"),
-        H.attribute_value(F.col("_rows"), "Number of reviews").alias("reviews_text"),
-        F.exists(F.col("_rows"), lambda r: ~r["complete"]).alias("bad_row"),
-    ).drop("_rows")
-
-
-FACT_FIELDS = ["page_id", "http_status", "has_body", "ok", "site", "kind", "home_links",
-               "next_href", "product_hrefs", "title", "description", "has_rating",
-               "rating_word", "upc", "price_text", "tax_text", "availability",
-               "reviews_text", "bad_row"]
+        *[(found[name] if name in fields else F.lit(None).cast(kind_)).alias(name) for name, kind_ in PARSED.items()])
+
+
+FACT_FIELDS = ["page_id", "http_status", "has_body", "ok", "site", "kind", *PARSED]
 
 
 def earliest_fetches(facts: DataFrame) -> DataFrame:
@@ -107,8 +112,8 @@ def earliest_fetches(facts: DataFrame) -> DataFrame:
 class Crawl:
     """The compact, checkpointed view of a crawl that all extraction jobs share."""
 
-    def __init__(self, crawl_pages: DataFrame, materialize: bool = True):
-        facts = page_facts(crawl_pages)
+    def __init__(self, crawl_pages: DataFrame, fields: Iterable[str] = PARSED, materialize: bool = True):
+        facts = page_facts(crawl_pages, fields)
         self.facts = facts.checkpoint(eager=True) if materialize else facts
         pages = earliest_fetches(self.facts)
         self.pages = pages.checkpoint(eager=True) if materialize else pages

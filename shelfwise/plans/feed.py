@@ -8,11 +8,16 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from shelfwise.operators.ordering import first_by_order
 from shelfwise.plans.clean import FEED_ORDER, TYPED_RECORDS_SQL, clean_products, reject_reason
 from shelfwise.schemas import PRODUCT_RECORDS
 
@@ -80,20 +85,15 @@ def feed_novelty_per_category(records: DataFrame, catalog_book: DataFrame) -> Da
 
 def feed_price_history(records: DataFrame) -> DataFrame:
     """Per UPC of cleaned records: how price and stock moved from first to last record."""
-    clean = clean_products(records)
-    stats = (clean.groupBy("upc")
-             .agg(F.count(F.lit(1)).cast("long").alias("records"),
-                  F.count_distinct("price_no_tax").cast("long").alias("distinct_prices"),
-                  F.min("scraped_at").alias("first_seen"),
-                  F.max("scraped_at").alias("last_seen")))
-    payload = ["price_no_tax", "stock"]
-    first = first_by_order(clean, ["upc"], FEED_ORDER, payload).select(
-        "upc", F.col("price_no_tax").alias("first_price"), F.col("stock").alias("first_stock"))
-    last = first_by_order(clean, ["upc"], FEED_ORDER, payload, last=True).select(
-        "upc", F.col("price_no_tax").alias("last_price"), F.col("stock").alias("last_stock"))
-    return (stats.join(first, "upc").join(last, "upc")
-            .select("upc", "records", "distinct_prices", "first_price", "first_stock",
-                    "last_price", "last_stock", "first_seen", "last_seen"))
+    record = F.struct(*FEED_ORDER, "price_no_tax", "stock")
+    moved = clean_products(records).groupBy("upc").agg(
+        F.count(F.lit(1)).cast("long").alias("records"),
+        F.count_distinct("price_no_tax").cast("long").alias("distinct_prices"),
+        F.min(record).alias("first"), F.max(record).alias("last"))
+    return moved.select("upc", "records", "distinct_prices",
+                        *[F.col(f"{end}.{field}").alias(f"{end}_{name}") for end in ("first", "last")
+                          for field, name in (("price_no_tax", "price"), ("stock", "stock"))],
+                        F.col("first.scraped_at").alias("first_seen"), F.col("last.scraped_at").alias("last_seen"))
 
 
 def ignored_price_changes(records: DataFrame, catalog_book: DataFrame) -> DataFrame:
@@ -147,6 +147,34 @@ def check_feed_schema(schema: StructType) -> None:
         raise FeedSchemaError("; ".join(problems))
 
 
+def check_part_schemas(spark: SparkSession, files: list[str]) -> None:
+    """Raise :class:`FeedSchemaError` when a part file lacks a record column or has it mistyped.
+
+    Spark takes a table's schema from one of its files and reads columns that another lacks as NULL, so
+    every file's footer is read, by the executors.  No row is.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            problems = []
+            for file in batch["file"]:
+                source, path = fs.FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+                footer = pq.ParquetFile(path, filesystem=source)
+                physical = {c.path: c.physical_type for c in map(footer.schema.column, range(len(footer.schema)))}
+                found = StructType([StructField(f.name, TimestampType() if physical.get(f.name) == "INT96"
+                                                else from_arrow_type(f.type, prefer_timestamp_ntz=True))
+                                    for f in footer.schema_arrow])
+                try:
+                    check_feed_schema(found)
+                except FeedSchemaError as error:
+                    problems.append((f"{file}: {error}",))
+            yield pd.DataFrame(problems, columns=["problem"])
+
+    parts = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 1000), "file")
+    bad = [r.problem for r in parts.mapInPandas(run, "problem string").orderBy("problem").limit(5).collect()]
+    if bad:
+        raise FeedSchemaError("; ".join(bad))
+
+
 def utc_day(ts):
     """Calendar day (UTC) of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -15,10 +15,9 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
                                TimestampType)
 
 from shelfwise.operators.keys import assign_dense_keys
-from shelfwise.operators.ordering import first_by_order
-from shelfwise.plans.clean import FEED_ORDER, write_split
+from shelfwise.plans.clean import FEED_ORDER, clean_products, typed_records
 from shelfwise.schemas import BOOK
-from shelfwise.session import work_folder
+from shelfwise.session import checkpoint_dir
 from shelfwise.streaming.sinks import BATCH_COLUMN, read_batches, run_available, write_batch
 
 BOOK_COUNTS = StructType([StructField("category_name", StringType()),
@@ -74,68 +73,60 @@ def hourly_category_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 # -- keeping the book catalogue current ------------------------------------------------
 _ORDER_FIELDS = [f"_order_{c}" for c in FEED_ORDER]
-BOOK_LOG = StructType(BOOK.fields + [StructField(c, t, True) for c, t in (
-    ("_order_scraped_at", TimestampType()), ("_order_category_pos", IntegerType()),
-    ("_order_page_no", IntegerType()), ("_order_item_pos", IntegerType()))])
+_FIELDS = [c for c in BOOK.fieldNames() if c not in ("book_id", "upc")]
+BOOK_LOG = StructType(BOOK.fields + [StructField(c, t, True) for c, t in zip(
+    _ORDER_FIELDS, (TimestampType(), IntegerType(), IntegerType(), IntegerType()))])
 REJECT_LOG = StructType([StructField("url", StringType()), StructField("reason", StringType())])
+# Ids set apart for each micro-batch, so that a batch needs no look at earlier ones.
+IDS_PER_BATCH = 1 << 32
 
 
-def _current_books(log: DataFrame) -> DataFrame:
-    """Per upc, the logged version with the earliest first record (its id never changes)."""
-    packed = F.min(F.struct(*_ORDER_FIELDS, *[c for c in BOOK.fieldNames() if c != "upc"]))
-    return (log.groupBy("upc").agg(packed.alias("_v"))
-            .select("upc", *[F.col(f"_v.{c}").alias(c) for c in _ORDER_FIELDS
-                             + [c for c in BOOK.fieldNames() if c != "upc"]]))
+def first_records(records: DataFrame) -> DataFrame:
+    """Per upc its earliest record in feed order so far; on a stream, the state is one record per upc."""
+    order = [F.col(c).alias(o) for c, o in zip(FEED_ORDER, _ORDER_FIELDS)]
+    return (clean_products(records).groupBy("upc").agg(F.min(F.struct(*order, *_FIELDS)).alias("_first"))
+            .select("upc", "_first.*"))
 
 
-def merge_record_batch(batch: DataFrame, batch_id: int, catalog_book: DataFrame,
-                       books_out: str, rejects_out: str) -> None:
-    """Merge one micro-batch of records into the log of new books.
+def write_first_records(changed: DataFrame, batch_id: int, catalog_book: DataFrame, books_out: str) -> None:
+    """Log the books that a micro-batch brought or changed, each with an id of this batch.
 
-    A upc seen for the first time gets the next id after every id in use; a
-    record earlier in feed order than the stored one replaces its fields and
-    keeps its id.  Only batches before this one are read, so replaying the
-    batch after a failure writes the same rows again.
+    Only upcs of the batch are looked at.  A book keeps the id of its first entry, so those of later
+    entries go unused.  Replaying a batch after a failure writes the same rows again.
     """
-    spark = batch.sparkSession
-    valid, rejects = write_split(batch, work_folder(batch.sparkSession, "typed-batch"))
-    write_batch(rejects, rejects_out, batch_id)
-    log = read_batches(spark, books_out, BOOK_LOG, before=batch_id)
-    current = _current_books(log)
+    checkpoint_dir(changed.sparkSession)
+    # Later steps read the batch more than once; its state is to be updated only once.
+    changed = changed.checkpoint(eager=True)
     known = catalog_book.where(F.col("upc").isNotNull()).select("upc")
-    fields = [c for c in BOOK.fieldNames() if c not in ("book_id", "upc")]
-    first = first_by_order(valid, ["upc"], FEED_ORDER, fields).join(known, "upc", "left_anti")
-    seen = current.select("upc", F.col("book_id").alias("_id"),
-                          F.struct(*_ORDER_FIELDS).alias("_stored"))
-    matched = first.join(seen, "upc", "left")
-    largest = F.greatest(catalog_book.agg(F.max("book_id")).scalar(),
-                         log.agg(F.max("book_id")).scalar())
-    fresh = assign_dense_keys(matched.where(F.col("_id").isNull()).drop("_id", "_stored"),
-                              "book_id", _ORDER_FIELDS + ["upc"], start_after=largest)
-    earlier = (matched.where(F.col("_id").isNotNull()
-                             & (F.struct(*_ORDER_FIELDS) < F.col("_stored")))
-               .withColumn("book_id", F.col("_id")).drop("_id", "_stored"))
-    write_batch(fresh.unionByName(earlier).select(*BOOK_LOG.fieldNames()), books_out, batch_id)
+    largest = F.coalesce(catalog_book.agg(F.max("book_id")).scalar(), F.lit(0))
+    keyed = assign_dense_keys(changed.join(known, "upc", "left_anti"), "book_id", [*_ORDER_FIELDS, "upc"],
+                              start_after=largest + F.lit(batch_id * IDS_PER_BATCH))
+    write_batch(keyed.select(*BOOK_LOG.fieldNames()), books_out, batch_id)
 
 
 def start_record_ingest(records: DataFrame, catalog_book: DataFrame, books_out: str,
                         rejects_out: str, checkpoint: str):
-    writer = records.writeStream.foreachBatch(
-        lambda df, batch_id: merge_record_batch(df, batch_id, catalog_book, books_out,
-                                                rejects_out))
-    return run_available(writer, checkpoint)
+    """Log rejects and new books as the feed arrives.  The first record of every upc is kept in keyed state."""
+    run_available(typed_records(records).where("reason IS NOT NULL").select("url", "reason").writeStream
+                  .foreachBatch(lambda df, batch_id: write_batch(df, rejects_out, batch_id)), f"{checkpoint}/rejects")
+    writer = first_records(records).writeStream.outputMode("update").foreachBatch(
+        lambda df, batch_id: write_first_records(df, batch_id, catalog_book, books_out))
+    return run_available(writer, f"{checkpoint}/books")
 
 
 def record_ingest_result(spark: SparkSession, catalog_book: DataFrame,
                          books_out: str) -> DataFrame:
-    """The catalogue's books plus the current version of every new book."""
-    new = _current_books(read_batches(spark, books_out, BOOK_LOG)).select(*BOOK.fieldNames())
-    return catalog_book.select(*BOOK.fieldNames()).unionByName(new)
+    """The catalogue's books plus each new book: its first id, and the fields of its earliest record."""
+    log = read_batches(spark, books_out, BOOK_LOG)
+    new = log.groupBy("upc").agg(F.min("book_id").alias("book_id"),
+                                 F.min(F.struct(*_ORDER_FIELDS, *_FIELDS)).alias("_first"))
+    return catalog_book.select(*BOOK.fieldNames()).unionByName(
+        new.select("book_id", "upc", *[f"_first.{c}" for c in _FIELDS]))
 
 
 __all__ = ["BATCH_COLUMN", "books_per_category_result", "hourly_category_counts_result",
-           "merge_record_batch", "record_ingest_result", "start_books_per_category",
-           "start_hourly_category_counts", "start_record_ingest"]
+           "record_ingest_result", "start_books_per_category", "start_hourly_category_counts",
+           "start_record_ingest", "write_first_records"]
 
 
 # Reference SQL (DuckDB dialect, UTC session) of the final hourly counts.

@@ -5,7 +5,8 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.functions.html import next_page_href
+from shelfwise import jobs
+from shelfwise.functions.html import next_page_href, tag_list
 from shelfwise.plans import crawl
 from shelfwise.schemas import CRAWL_PAGES
 from shelfwise.streaming.page_streams import detail_records
@@ -128,6 +129,13 @@ def test_depth_and_unreachable(stored):
     assert c.unreachable_pages(pages).collect() == []
 
 
+def test_pages_become_catalogue_books(spark, stored, tmp_path):
+    stored[0].write.parquet(f"{tmp_path}/crawl_pages.parquet")
+    books = jobs.ingest_catalog_from_pages(spark, str(tmp_path)).collect()
+    assert [(r.book_id, r.upc, r.title, r.description, float(r.price_no_tax), float(r.tax), r.stock, r.rating)
+            for r in books] == [(1, "u01", "Amber Road", "Salt &seaair", 10.0, 1.0, 3, 3)]
+
+
 def test_fetch_without_status_is_fetched_but_failed(spark):
     t = datetime.datetime(2026, 3, 2, 12)
     listing = SITE + "catalogue/category/all/poetry/index.html"
@@ -148,7 +156,7 @@ def test_fetch_without_status_is_fetched_but_failed(spark):
 def test_attribute_ends_at_its_own_quote(spark):
     html = """<li class="next"><a href="o'brien/index.html">next</a></li>"""
     df = spark.createDataFrame([(html,)], "html string")
-    assert df.select(next_page_href(F.col("html"))).first()[0] == "o'brien/index.html"
+    assert df.select(next_page_href(tag_list(F.col("html")))).first()[0] == "o'brien/index.html"
 
 
 def _chain_pages(spark, nexts: dict[int, int | None]):

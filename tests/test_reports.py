@@ -70,6 +70,13 @@ def test_top_revenue_keeps_ties(golden_star):
         ("Poetry", "Cold Harbor", D("55.00")), ("Travel", "Cold Harbor", D("55.00"))]
 
 
+def test_books_in_several_categories(golden_star):
+    dim_category, dim_book, facts = golden_star
+    assert rows(reports.multi_category_books(dim_book, facts)) == [(3, "Cold Harbor", 2)]
+    assert dict(rows(reports.distinct_books_per_category(dim_category, facts.unionAll(facts)))) == {
+        "Poetry": 3, "Travel": 2, "Mystery": 2, "Empty Shelf": 0}
+
+
 def test_revenue_rank_one_equals_top_revenue(golden_star):
     ranked = reports.potential_revenue_per_book_category(*golden_star)
     top = reports.top_revenue_per_category(*golden_star)
@@ -110,8 +117,6 @@ def test_null_price_title_ranks_first(spark, golden_star):
 
 REPORT_SQL = [
     ("category_count", lambda d, b, f: reports.category_count(d)),
-    ("distinct_books_per_category", lambda d, b, f: reports.distinct_books_per_category(d, f)),
-    ("multi_category_books", lambda d, b, f: reports.multi_category_books(b, f)),
     ("potential_revenue_per_book_category", reports.potential_revenue_per_book_category),
     ("category_price_stats", lambda d, b, f: reports.category_price_stats(d, f)),
 ]

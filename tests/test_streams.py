@@ -10,7 +10,7 @@ from shelfwise.plans import catalog_load, clean, feed
 from shelfwise.schemas import BOOK, PRODUCT_RECORDS
 from shelfwise.sources.tables import read_table
 from shelfwise.streaming import feed_streams
-from shelfwise.streaming.sinks import stream_files
+from shelfwise.streaming.sinks import read_batches, stream_files
 from tests.helpers import as_multiset
 
 
@@ -57,6 +57,36 @@ def test_record_ingest_stream_equals_batch_load(spark, sf_small, feed_folder):
     assert len(ids) == len(set(ids)) and min(ids) > top
 
 
+def test_stopped_record_ingest_goes_on_where_it_was(spark, sf_small):
+    work = tempfile.mkdtemp(prefix="shelfwise-ingest-")
+    catalog_book = read_table(spark, sf_small, "catalog_book")
+    # The latest records arrive first, so that later files replace what is stored.
+    records = read_table(spark, sf_small, "product_records")
+    middle = records.agg(F.percentile_approx("scraped_at", 0.5)).first()[0]
+
+    def ingest(part):
+        part.coalesce(1).write.mode("append").parquet(f"{work}/feed")
+        query = feed_streams.start_record_ingest(_stream(spark, f"{work}/feed"), catalog_book, f"{work}/books",
+                                                 f"{work}/rejects", f"{work}/checkpoint")
+        rows = feed_streams.record_ingest_result(spark, catalog_book, f"{work}/books").collect()
+        return query, {r.upc: r for r in rows if r.upc is not None}
+
+    _, before = ingest(records.where(F.col("scraped_at") > middle))
+    _, after = ingest(records.where(F.col("scraped_at") <= middle))
+    assert len(after) > len(before) and all(after[upc].book_id == r.book_id for upc, r in before.items())
+    assert any(after[upc] != r for upc, r in before.items())
+    batch = catalog_load.new_books(clean.clean_products(records), catalog_book).drop("book_id").collect()
+    assert as_multiset(after[r.upc][1:] for r in batch) == as_multiset(batch)
+    # A repeat and one new book: only their states are touched.
+    book = records.where(F.col("upc") == batch[0].upc).limit(1)
+    query, again = ingest(book.union(book.withColumn("upc", F.lit("made-up-upc"))))
+    assert again[batch[0].upc] == after[batch[0].upc] and len(again) == len(after) + 1
+    updated = {p.batchId: p.stateOperators[0].numRowsUpdated for p in query.recentProgress}
+    assert max(updated.values()) == 2
+    rejects = clean.reject_bad_records(records).count()
+    assert read_batches(spark, f"{work}/rejects", feed_streams.REJECT_LOG).count() == rejects
+
+
 @pytest.fixture(scope="module")
 def folder_tables(spark, sf_small):
     """The tables that streams read, as folders of several part files."""
