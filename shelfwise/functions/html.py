@@ -69,12 +69,6 @@ def decode_entities(text: Column) -> Column:
     return F.when(F.contains(text, F.lit("&")), decoded).otherwise(text)
 
 
-def element_text(inner_html: Column) -> Column:
-    """Text nodes of an element: entities decoded, each node stripped, joined with nothing."""
-    nodes = F.split(inner_html, "<[^>]*>")
-    return F.array_join(F.transform(nodes, lambda t: strip_space(decode_entities(t))), "")
-
-
 def _let(value: Column, use) -> Column:
     """``use(value)``, with the value worked out once however often it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
