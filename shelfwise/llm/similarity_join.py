@@ -8,18 +8,21 @@ becomes dearer than scanning for the corpus at hand.
 
 Equal sets are joined first and take part once.  In a list, odd sketches (parities of
 token counts by bucket) estimate how far two sets differ.  Pairs that differ too much are
-left out, with a margin of five standard deviations.  Then sets are held against each other
-token by token: first each against one that is clearly similar, then all pairs that are
-still in different groups.
+left out, with a margin of five standard deviations, and a list gives only as many of the
+others as it takes to join its members into clusters.  All sets of a cluster are then held
+against each other token by token, again giving only links that join sets.  So no step makes
+more rows than the lists have entries, however large a group of near copies is.
+
+Long lists and large clusters are cut into blocks, and every two blocks meet in a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -30,8 +33,11 @@ from shelfwise.session import work_folder
 PERCENT = 80
 # Cost of reading one entry of an inverted list, in enumerated token pairs.
 SCAN_COST = 3.0
-# Standard deviations by which a sketch must speak against a pair, or for it.
+# Standard deviations by which a sketch must speak against a pair.
 MARGIN = 5.0
+# Sets of an inverted list, and tokens of a cluster, in one block.
+LIST_BLOCK = 5_000
+CLUSTER_BLOCK = 500_000
 
 
 def missing(n):
@@ -110,123 +116,149 @@ def _fold(bits: np.ndarray, size: int) -> np.ndarray:
     return bits
 
 
-def _compare(a: np.ndarray, b: np.ndarray, na: int, nb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether a sketch and each row of others may be of similar sets, and whether they clearly are."""
-    m = 8.0 * a.shape[1]
+def _forest(count: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Pairs that join the numbers below ``count`` into the groups that all similar pairs make.
+
+    ``similar`` tells which of some numbers, in ascending order, are similar to one.
+    """
+    rest, pairs = np.arange(count), []
+    while len(rest) > 1:
+        reached, rest = [rest[0]], rest[1:]
+        while reached and len(rest):
+            i = reached.pop()
+            near = similar(i, rest)
+            found, rest = rest[near], rest[~near]
+            pairs.append(np.column_stack([np.full(len(found), i), found]))
+            reached.extend(found)
+    return np.concatenate(pairs) if pairs else np.zeros((0, 2), np.int64)
+
+
+def _may_be_similar(a: np.ndarray, b: np.ndarray, na: int, nb: np.ndarray) -> np.ndarray:
+    """Whether a sketch and each row of others may be of similar sets."""
+    m = 8.0 * b.shape[1]
     odd = np.bitwise_count((a ^ b).view(np.uint64)).sum(axis=1, dtype=np.int64)
     # Mean and variance of odd buckets when the sets differ in as many tokens as they may.
     apart = (na + nb) * (100 - PERCENT) / (100 + PERCENT)
     left = np.exp(-2 * apart / m)
-    mean = m / 2 * (1 - left)
-    margin = MARGIN * np.sqrt(np.maximum(m / 4 * (1 - left * left) - apart * left * left, 0)) + 1
-    return odd <= mean + margin, odd <= mean - margin
+    spread = np.sqrt(np.maximum(m / 4 * (1 - left * left) - apart * left * left, 0))
+    return odd <= m / 2 * (1 - left) + MARGIN * spread + 1
 
 
-def _list_pairs(nodes: np.ndarray, n: np.ndarray, sketches: list[bytes]) -> np.ndarray:
-    """Pairs of one inverted list to hold against each other: two nodes, and 1 if clearly similar."""
-    order = np.lexsort([nodes, n])
-    nodes, n, sketches = nodes[order], n[order], [sketches[i] for i in order]
-    reach = np.searchsorted(n, n * 100 // PERCENT, "right")
+def _join_list(nodes: np.ndarray, members: dict[str, np.ndarray]) -> np.ndarray:
+    """Pairs of nodes that join an inverted list into clusters of sets that may be similar."""
+    order = np.lexsort([nodes, members["n"]])
+    nodes, n, sketches = nodes[order], members["n"][order], members["sketch"][order].tolist()
     widths = np.array([len(s) for s in sketches])
-    group, rows, width, first = np.arange(len(n)), None, 0, 0
-    clear_pairs, unclear, held = [], [np.zeros((0, 2), np.int64)], 0
-    for i in np.flatnonzero(reach > np.arange(len(n)) + 1).tolist():
-        if widths[i] != width:
-            # Only sets of this sketch size and the next can be similar to one of this size.
-            width, first = widths[i], i
-            middle, last = np.searchsorted(widths, [width, 2 * width], "right")
-            rows = np.concatenate([
-                _fold(np.frombuffer(b"".join(sketches[s:e]), np.uint8).reshape(e - s, -1), width)
-                for s, e in ((i, middle), (middle, last)) if e > s])
-        close, clear = _compare(rows[i - first][None], rows[i + 1 - first:reach[i] - first],
-                                n[i], n[i + 1:reach[i]])
-        near = i + 1 + np.flatnonzero(close)
-        near, sure = near[group[near] != group[i]], i + 1 + np.flatnonzero(clear)
-        sure = sure[group[sure] != group[i]]
-        if len(sure):
-            joined, at = np.unique(group[sure], return_index=True)
-            clear_pairs += [(i, j) for j in sure[at].tolist()]
-            group[np.isin(group, joined)] = group[i]
-            near = near[group[near] != group[i]]
-        if len(near):
-            unclear.append(np.stack([np.full(len(near), i), near], axis=1))
-            held += len(near)
-        if held > 1_000_000:
-            pairs = np.concatenate(unclear)
-            unclear = [pairs[group[pairs[:, 0]] != group[pairs[:, 1]]]]
-            held = len(unclear[0]) // 2
-    pairs = np.concatenate(unclear)
-    pairs = pairs[group[pairs[:, 0]] != group[pairs[:, 1]]]
-    sure = np.array(clear_pairs, np.int64).reshape(-1, 2)
-    ends = nodes[np.concatenate([sure, pairs])]
-    ends.sort(axis=1)
-    return np.column_stack([ends, np.arange(len(ends)) < len(sure)])
-
-
-def _candidates(lists: DataFrame) -> DataFrame:
-    """Scan the inverted lists (``signature``, ``node``, ``n``, ``sketch``)."""
+    # Similar sets have sketches of one size or the next, so each size also holds the next, folded.
+    sized = {}
+    for width in np.unique(widths).tolist():
+        first, middle = np.searchsorted(widths, [width, width + 1])
+        last = np.searchsorted(widths, 2 * width, "right")
+        sized[width] = first, np.concatenate([
+            _fold(np.frombuffer(b"".join(sketches[s:e]), np.uint8).reshape(e - s, -1), width)
+            for s, e in ((first, middle), (middle, last)) if e > s])
+
+    def similar(i: int, rest: np.ndarray) -> np.ndarray:
+        near = np.zeros(len(rest), bool)
+        within = (100 * n[rest] >= PERCENT * n[i]) & (PERCENT * n[rest] <= 100 * n[i])
+        shared = np.minimum(widths[rest], widths[i])
+        for width in np.unique(shared[within]).tolist():
+            at = np.flatnonzero(within & (shared == width))
+            first, rows = sized[width]
+            near[at] = _may_be_similar(rows[i - first], rows[rest[at] - first], n[i], n[rest[at]])
+        return near
+
+    return nodes[_forest(len(n), similar)]
+
+
+def _join_sets(nodes: np.ndarray, members: dict[str, np.ndarray]) -> np.ndarray:
+    """Pairs of nodes that join the sets of a cluster as all pairs of similar sets would."""
+    sets = [np.frombuffer(t, np.uint64) for t in members["tokens"]]
+    n = np.array([len(s) for s in sets])
+    tokens = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts = np.cumsum(n) - n
+    marked = np.zeros(tokens.max() + 1, bool)
+    held, flat, begins = np.arange(len(n)), tokens, starts
+
+    def similar(i: int, rest: np.ndarray) -> np.ndarray:
+        nonlocal held, flat, begins
+        if 2 * len(rest) < len(held):
+            held, begins = rest, np.cumsum(n[rest]) - n[rest]
+            flat = np.concatenate([tokens[starts[j]:starts[j] + n[j]] for j in rest])
+        own = tokens[starts[i]:starts[i] + n[i]]
+        marked[own] = True
+        shared = np.add.reduceat(marked[flat], begins, dtype=np.int64)[np.searchsorted(held, rest)]
+        marked[own] = False
+        return 100 * shared >= PERCENT * (n[i] + n[rest] - shared)
+
+    return nodes[_forest(len(n), similar)]
+
+
+def _joined(rows: DataFrame, key: str, blocks: Column,
+            join: Callable[[np.ndarray, dict[str, np.ndarray]], np.ndarray]) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` that ``join`` gives for the rows of every ``key``.
+
+    A key's rows are dealt into ``blocks`` blocks, and each two of them are joined in one task.
+    """
+    block = F.pmod(F.xxhash64("node"), F.col("_blocks"))
+    other = F.explode(F.when(F.col("_blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1), F.col("_block"))))
+    dealt = (rows.withColumn("_blocks", blocks.cast("long")).withColumn("_block", block).withColumn("_other", other)
+             .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
+             .drop("_blocks", "_block", "_other"))
+    keys = [key, "_low", "_high"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest, seen = None, set()
+        held, seen = [], set()
         for batch in batches:
-            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            keys = batch["signature"].to_numpy()
-            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            # The last list may go on in the next batch.
-            rest = batch.iloc[starts[-1]:]
-            yield from scan(batch, starts, seen)
-        if rest is not None:
-            yield from scan(rest, np.array([0, len(rest)]), seen)
-
-    def scan(batch: pd.DataFrame, bounds: np.ndarray, seen: set) -> Iterator[pd.DataFrame]:
-        nodes, n, sketches = batch["node"].to_numpy(), batch["n"].to_numpy(), batch["sketch"].tolist()
-        pairs = []
-        for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            ids = batch[keys].to_numpy()
+            starts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]).any(axis=1)))
+            if held and (held[-1][keys].iloc[-1].to_numpy() != ids[0]).any():
+                yield from pairs(pd.concat(held), [0, sum(map(len, held))], seen)
+                held = []
+            if len(starts) > 1 and held:
+                held.append(batch.iloc[:starts[1]])
+                yield from pairs(pd.concat(held), [0, sum(map(len, held))], seen)
+                held, starts = [], starts[1:]
+            # The last group may go on in the next batch.
+            yield from pairs(batch, starts.tolist(), seen)
+            held.append(batch.iloc[starts[-1]:])
+        if held:
+            yield from pairs(pd.concat(held), [0, sum(map(len, held))], seen)
+
+    def pairs(batch: pd.DataFrame, bounds: list[int], seen: set) -> Iterator[pd.DataFrame]:
+        columns, found = {c: batch[c].to_numpy() for c in batch.columns.difference(keys)}, []
+        nodes = columns.pop("node")
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            # Near copies meet in many lists; the same few members are joined once.
             members = nodes[start:end].tobytes() if end - start < 100 else None
             if end - start > 1 and members not in seen:
-                pairs.append(_list_pairs(nodes[start:end], n[start:end], sketches[start:end]))
+                found.append(join(nodes[start:end], {c: v[start:end] for c, v in columns.items()}))
                 if members:
                     seen.add(members)
         if len(seen) > 200_000:
             seen.clear()
-        if pairs:
-            yield pd.DataFrame(np.unique(np.concatenate(pairs), axis=0), columns=["a", "b", "clear"])
+        if found:
+            ends = np.sort(np.concatenate(found), axis=1)
+            yield pd.DataFrame(np.unique(ends, axis=0), columns=["a", "b"])
 
-    return (lists.repartition("signature").sortWithinPartitions("signature", "node")
-            .mapInPandas(run, "a long, b long, clear long").where("a != b")
-            .groupBy("a", "b").agg(F.max("clear").alias("clear")))
+    return (dealt.repartition(*keys).sortWithinPartitions(*keys, "node")
+            .mapInPandas(run, "a long, b long").where("a != b").distinct())
 
 
-def _verify(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar, token by token."""
-    spark = docs.sparkSession
-    folder = work_folder(spark, "join-tokens")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    keys = sets.join(wanted, "node").select("node", F.col("doc_id").alias("_id"), "text_key")
+def _tokens(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node``, ``cluster``, ``_size`` and the tokens of ``sets``, from one text each."""
+    keys = sets.select("node", "cluster", "_size", F.col("doc_id").alias("_id"), "text_key")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(keys, "text_key")
 
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"node": batch["node"],
-                                "tokens": [t.tobytes() for t in shingle_sets(batch["text"])]})
-
-    (texts.where(F.col("doc_id").eqNullSafe(F.col("_id"))).select("node", "text")
-     .mapInPandas(tokens, "node long, tokens binary").write.parquet(folder))
-    held = spark.read.parquet(folder).dropDuplicates(["node"])
-
-    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["ta"], batch["tb"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= PERCENT * (len(both) - shared))
-            yield batch.loc[keep, ["a", "b"]]
+            batch = batch.drop_duplicates("node")
+            tokens = [t.tobytes() for t in shingle_sets(batch.pop("text"))]
+            yield batch.assign(tokens=tokens)
 
-    return (pairs.join(held.select(F.col("node").alias("a"), F.col("tokens").alias("ta")), "a")
-            .join(held.select(F.col("node").alias("b"), F.col("tokens").alias("tb")), "b")
-            .mapInPandas(similar, "a long, b long"))
+    return (texts.where(F.col("doc_id").eqNullSafe(F.col("_id"))).select("node", "cluster", "_size", "text")
+            .mapInPandas(run, "node long, cluster long, _size long, tokens binary"))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -254,21 +286,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     signatures = _signatures(whole, choose_boundary(sizes))
     # Most signatures stand alone; the lists that remain carry the sketches.
     alike = Window.partitionBy("signature")
-    shared = (signatures.withColumns({"low": F.min("node").over(alike), "high": F.max("node").over(alike)})
-              .where("low < high").select("signature", "node"))
+    lists = (signatures.withColumns({"low": F.min("node").over(alike), "high": F.max("node").over(alike),
+                                     "_length": F.count("*").over(alike)})
+             .where("low < high").select("signature", "node", "_length"))
     sketches = whole.select("node", "n", "sketch").dropDuplicates(["node"])
-    _candidates(shared.join(sketches, "node")).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-
-    nearest = pairs.where("clear = 1").groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    _verify(docs, nearest, sets).write.parquet(f"{folder}/links-1")
-    links = spark.read.parquet(f"{folder}/links-1")
-    known = connected_components(links)
-    end = lambda c: known.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}"))
-    apart = (pairs.join(end("a"), "a", "left").join(end("b"), "b", "left")
-             .where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b"))
-    apart.write.parquet(f"{folder}/apart")
-    links = links.unionByName(_verify(docs, spark.read.parquet(f"{folder}/apart"), sets))
+    _joined(lists.join(sketches, "node"), "signature", F.ceil(F.col("_length") / LIST_BLOCK),
+            _join_list).write.parquet(f"{folder}/near")
+
+    clusters = connected_components(spark.read.parquet(f"{folder}/near")).withColumnRenamed("component", "cluster")
+    clustered = sets.join(clusters, "node")
+    clustered = clustered.join(clustered.groupBy("cluster").agg(F.sum("n").alias("_size")), "cluster")
+    _joined(_tokens(docs, clustered), "cluster", F.ceil(F.col("_size") / CLUSTER_BLOCK),
+            _join_sets).write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
 
     groups = sets.join(connected_components(links), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
