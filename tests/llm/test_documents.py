@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -56,6 +57,25 @@ def test_similar_documents_equal_all_pairs(docs, nothing):
     assert similarity_join.similar_documents(nothing).count() == 0
 
 
+def test_large_groups_in_blocks_equal_all_pairs(spark, monkeypatch):
+    """Copies of one text, made up for the test, with so many changes that only some are linked."""
+    monkeypatch.setattr(similarity_join, "LIST_BLOCK", 7)
+    monkeypatch.setattr(similarity_join, "CLUSTER_BLOCK", 900)
+    rng, base = random.Random(5), [f"w{i}" for i in range(120)]
+    texts = [" ".join(w if rng.random() > 0.003 * (i % 9) else f"x{rng.random()}" for w in base) for i in range(80)]
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 80 * len(a | sets[j]) and group[i] != group[j]:
+                low, high = sorted([group[i], group[j]])
+                group = [low if g == high else g for g in group]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similarity_join.similar_documents(df).collect()}
+    assert 1 < len(set(group)) < len(texts)
+    assert got == dict(enumerate(group))
+
+
 def test_one_of_each_group_stays_once(docs):
     df, _ = docs
     groups = similarity_join.similar_documents(df)
