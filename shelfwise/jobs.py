@@ -93,6 +93,10 @@ def stock_value_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stock_value_per_category(dim_category, fact_book)
 
 
+def category_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_rating_totals(*_star(spark, data_dir))
+
+
 # -- cleaning and feed analyses ---------------------------------------------------
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_records")
@@ -148,6 +152,10 @@ def feed_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_late_records(read_table(spark, data_dir, "feed_deliveries"))
 
 
+def category_stock_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.category_stock_over_time(_records(spark, data_dir))
+
+
 def feed_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_price_history(_records(spark, data_dir))
 

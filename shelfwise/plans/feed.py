@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pandas as pd
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType, TimestampType
@@ -262,3 +262,49 @@ SELECT category_name, CAST((epoch_us(delivered_at) - epoch_us(scraped_at)) // 86
        COUNT(*) AS records
 FROM feed_deliveries WHERE epoch_us(delivered_at) - epoch_us(scraped_at) >= 86400000000 GROUP BY 1, 2
 """
+
+
+def category_stock_over_time(records: DataFrame) -> DataFrame:
+    """Books and stock value per category at the end of every UTC day, by each book's latest record.
+
+    A book belongs to a category from its first record there on.  Every change of a book is one
+    row with the difference it makes to its categories, so no book is repeated for days on which
+    nothing happens.
+    """
+    day = F.date_from_unix_date(F.expr("unix_micros(scraped_at) div 86400000000").cast("int"))
+    offers = clean_products(records).withColumn("day", day)
+    latest = offers.groupBy("upc", "day").agg(
+        F.max(F.struct(*FEED_ORDER, "price_no_tax", "tax", "stock")).alias("last"))
+    value = ((F.col("last.price_no_tax") + F.col("last.tax")) * F.col("last.stock")).cast("decimal(38,2)")
+    periods = latest.select("upc", "day", value.alias("value"), F.lead("day").over(
+        Window.partitionBy("upc").orderBy("day")).alias("until"))
+    listed = offers.groupBy("category_name", "upc").agg(F.min("day").alias("since"))
+    # A period counts from the day the book is listed, and is taken back when the next one begins.
+    held = listed.join(periods, "upc").where("until IS NULL OR until > since")
+    begins = F.struct(F.greatest("day", "since").alias("day"), F.col("value"),
+                      F.when(F.col("day") <= F.col("since"), 1).otherwise(0).alias("books"))
+    ends = F.struct(F.col("until").alias("day"), (-F.col("value")).cast("decimal(38,2)").alias("value"),
+                    F.lit(0).alias("books"))
+    changes = held.select("category_name", F.inline(F.array(begins, ends))).where("day IS NOT NULL")
+    last_day = offers.agg(F.max("day")).scalar()
+    quiet = listed.groupBy("category_name").agg(F.min("since").alias("since")).select(
+        "category_name", F.explode(F.sequence("since", last_day)).alias("day"),
+        F.lit(0).cast("decimal(38,2)").alias("value"), F.lit(0).alias("books"))
+    daily = changes.unionByName(quiet).groupBy("category_name", "day").agg(
+        F.sum("books").alias("books"), F.sum("value").alias("value"))
+    so_far = Window.partitionBy("category_name").orderBy("day")
+    return daily.select("category_name", "day", F.sum("books").over(so_far).alias("books"),
+                        F.sum("value").over(so_far).cast("decimal(38,2)").alias("stock_value"))
+
+
+# Reference SQL (DuckDB dialect, UTC session) of the stock value by day.
+CATEGORY_STOCK_OVER_TIME_SQL = "WITH " + TYPED_RECORDS_SQL + """
+, clean AS (SELECT *, CAST(timezone('UTC', scraped_at) AS DATE) AS seen FROM typed WHERE reason IS NULL),
+days AS (SELECT CAST(unnest(generate_series(MIN(seen), MAX(seen), INTERVAL 1 DAY)) AS DATE) AS day FROM clean),
+latest AS (SELECT day, upc, (price_no_tax + tax) * stock AS value FROM days JOIN clean ON seen <= day
+           QUALIFY row_number() OVER (PARTITION BY day, upc ORDER BY scraped_at DESC, category_pos DESC, page_no DESC,
+                                      item_pos DESC, price_no_tax DESC, tax DESC, stock DESC) = 1),
+listed AS (SELECT category_name, upc, MIN(seen) AS since FROM clean GROUP BY ALL)
+SELECT category_name, day, COUNT(*) AS books, SUM(value) AS stock_value
+FROM listed JOIN latest USING (upc) WHERE day >= since GROUP BY ALL
+"""

@@ -292,3 +292,58 @@ SELECT d.category_key, d.name AS category_name, COUNT(l.book_key) AS books,
        COALESCE(SUM((l.price_no_tax + l.tax) * l.stock), 0) AS stock_value
 FROM dim_category d LEFT JOIN latest l USING (category_key) GROUP BY 1, 2
 """
+
+
+def category_rating_totals(dim_category: DataFrame, dim_book: DataFrame, fact_book: DataFrame) -> DataFrame:
+    """Books, stock, reviews and mean price by category and rating, with subtotals.
+
+    ``level`` tells what a row is grouped by: ``category_rating``, ``category`` (every category,
+    also those without books), ``rating`` or ``all``.  A book has the measures of its fact loaded
+    last everywhere, and counts once in each row, so categories may add up to more than ``all``.
+    """
+    facts = (fact_book.join(dim_book.select("book_key"), "book_key", "left_semi")
+             .join(dim_category.select("category_key"), "category_key", "left_semi"))
+    measures = F.struct("fact_id", "rating", "stock", "number_of_reviews",
+                        (F.col("price_no_tax") + F.col("tax")).alias("price"))
+    books = facts.groupBy("book_key").agg(F.max(measures).alias("m")).select(
+        "book_key", "m.rating", "m.stock", "m.number_of_reviews", "m.price")
+    sums = [F.count("book_key").alias("books"), F.sum("stock").alias("stock"),
+            F.sum("number_of_reviews").alias("reviews"), F.sum("price").alias("total"), F.count("price").alias("priced")]
+    # A book has one rating, so the rows above a rating are sums of its rows.
+    added = [F.sum(c).alias(c) for c in ("books", "stock", "reviews", "total", "priced")]
+    listed = facts.select("category_key", "book_key").distinct().join(books, "book_key")
+    by_both = listed.groupBy("category_key", "rating").agg(*sums)
+    by_rating = books.groupBy("rating").agg(*sums)
+    names = dim_category.select("category_key", F.col("name").alias("category_name"))
+    levels = {"category_rating": names.join(by_both, "category_key"),
+              "category": names.join(by_both.groupBy("category_key").agg(*added), "category_key", "left"),
+              "rating": by_rating, "all": by_rating.agg(*added)}
+    rows = None
+    for level, found in levels.items():
+        found = found.withColumn("level", F.lit(level))
+        rows = found if rows is None else rows.unionByName(found, allowMissingColumns=True)
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return rows.select("level", "category_key", "category_name", "rating", count("books"), count("stock"),
+                       count("reviews"), F.try_divide(F.col("total").cast("double"), "priced").alias("avg_price"))
+
+
+# Reference SQL (DuckDB dialect) of the totals by category and rating.
+CATEGORY_RATING_TOTALS_SQL = """
+WITH facts AS (SELECT * FROM fact_book WHERE book_key IN (SELECT book_key FROM dim_book)
+               AND category_key IN (SELECT category_key FROM dim_category)),
+book AS (SELECT book_key, rating, stock, number_of_reviews AS reviews, price_no_tax + tax AS price FROM facts
+         QUALIFY row_number() OVER (PARTITION BY book_key ORDER BY fact_id DESC) = 1),
+listed AS (SELECT DISTINCT category_key, book_key FROM facts)
+SELECT 'category_rating' AS level, category_key, d.name AS category_name, rating, COUNT(*) AS books,
+       COALESCE(SUM(stock), 0) AS stock, COALESCE(SUM(reviews), 0) AS reviews, AVG(price) AS avg_price
+FROM dim_category d JOIN listed USING (category_key) JOIN book USING (book_key) GROUP BY ALL
+UNION ALL
+SELECT 'category', category_key, d.name, NULL, COUNT(book_key), COALESCE(SUM(stock), 0), COALESCE(SUM(reviews), 0),
+       AVG(price)
+FROM dim_category d LEFT JOIN (listed JOIN book USING (book_key)) USING (category_key) GROUP BY category_key, d.name
+UNION ALL
+SELECT 'rating', NULL, NULL, rating, COUNT(*), COALESCE(SUM(stock), 0), COALESCE(SUM(reviews), 0), AVG(price)
+FROM book GROUP BY rating
+UNION ALL
+SELECT 'all', NULL, NULL, NULL, COUNT(*), COALESCE(SUM(stock), 0), COALESCE(SUM(reviews), 0), AVG(price) FROM book
+"""

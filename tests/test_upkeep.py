@@ -17,6 +17,8 @@ from tests.helpers import assert_same_rows
     (jobs.price_band_counts_per_category, reports.PRICE_BAND_COUNTS_PER_CATEGORY_SQL),
     (jobs.stock_value_per_category, reports.STOCK_VALUE_PER_CATEGORY_SQL),
     (jobs.repair_star, star.REPAIR_STAR_SQL),
+    (jobs.category_rating_totals, reports.CATEGORY_RATING_TOTALS_SQL),
+    (jobs.category_stock_over_time, feed.CATEGORY_STOCK_OVER_TIME_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_equals_reference_sql(spark, request, job, sql, folder):
