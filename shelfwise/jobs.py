@@ -300,6 +300,15 @@ def repair_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, "repaired-star", "fact_book", facts)
 
 
+def repair_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books and categories of the repaired catalogue, whose tables replace the old ones together."""
+    repaired = catalog_load.repair_catalog(*_catalog(spark, data_dir))
+    root = work_folder(spark, "repaired-catalog")
+    star.publish(spark, root, "v1", repaired)
+    current = star.current_star_location(spark, root)
+    return catalog_load.books_with_categories(*_catalog(spark, current))
+
+
 def refresh_catalog_and_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed merge into the catalogue, then the star load from the updated catalogue."""
     catalog = _catalog_store(spark, data_dir)

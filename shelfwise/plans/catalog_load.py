@@ -161,3 +161,53 @@ def ingest_records(store: TableStore, records: DataFrame, load_id: str,
 
 __all__ = ["CATALOG_TABLES", "CatalogLoad", "assign_keys", "ingest_records", "load_linked_categories",
            "new_books", "new_categories", "new_pairs", "update_known_books"]
+
+
+def _merged(rows: DataFrame, key: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """The row with the smallest ``key`` for each ``name``, and for every old key the one that stays.
+
+    Rows without a name are all different and all stay.
+    """
+    named, others = rows.where(F.col(name).isNotNull()), [c for c in rows.columns if c != key]
+    first = named.groupBy(F.col(name).alias("_name")).agg(F.min(F.struct(key, *others)).alias("first"))
+    stays = first.select(F.col("_name").alias(name), F.col(f"first.{key}").alias("kept"))
+    moved = rows.select(key, name).join(stays, name, "left").select(key, F.coalesce("kept", key).alias("kept"))
+    unnamed = rows.where(F.col(name).isNull())
+    return first.select("first.*").select(rows.columns).unionByName(unnamed), moved.distinct()
+
+
+def repair_catalog(catalog_category: DataFrame, catalog_book: DataFrame,
+                   catalog_book_category: DataFrame) -> dict[str, DataFrame]:
+    """The catalogue's tables with one book per UPC, one category per name and no repeated or orphaned pair.
+
+    A book keeps the categories of all its copies.
+    """
+    categories, moved_categories = _merged(catalog_category, "category_id", "name")
+    books, moved_books = _merged(catalog_book, "book_id", "upc")
+    pairs = (catalog_book_category.join(moved_books.withColumnRenamed("kept", "_book"), "book_id")
+             .join(moved_categories.withColumnRenamed("kept", "_category"), "category_id")
+             .select(F.col("_book").alias("book_id"), F.col("_category").alias("category_id")).distinct())
+    return {"catalog_category": categories, "catalog_book": books, "catalog_book_category": pairs}
+
+
+def books_with_categories(catalog_category: DataFrame, catalog_book: DataFrame,
+                          catalog_book_category: DataFrame) -> DataFrame:
+    """Every book once per category, and books without one once, with NULL there."""
+    names = catalog_category.select("category_id", F.col("name").alias("category_name"))
+    listed = catalog_book_category.join(names, "category_id")
+    return catalog_book.join(listed, "book_id", "left").select(
+        "book_id", "category_id", "category_name", *[c for c in catalog_book.columns if c != "book_id"])
+
+
+# Reference SQL (DuckDB dialect) of the books and categories after the repair.
+REPAIR_CATALOG_SQL = """
+WITH books AS (SELECT *, CASE WHEN upc IS NULL THEN book_id ELSE MIN(book_id) OVER (PARTITION BY upc) END AS kept
+               FROM catalog_book),
+categories AS (SELECT *, CASE WHEN name IS NULL THEN category_id ELSE MIN(category_id) OVER (PARTITION BY name) END
+               AS kept FROM catalog_category),
+pairs AS (SELECT DISTINCT b.kept AS book_id, c.kept AS category_id
+          FROM catalog_book_category p JOIN books b USING (book_id) JOIN categories c USING (category_id))
+SELECT b.book_id, p.category_id, c.name AS category_name, b.* EXCLUDE (book_id, kept)
+FROM books b LEFT JOIN pairs p USING (book_id) LEFT JOIN categories c ON c.category_id = p.category_id
+WHERE b.book_id = b.kept
+"""

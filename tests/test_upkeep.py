@@ -17,6 +17,7 @@ from tests.helpers import assert_same_rows
     (jobs.price_band_counts_per_category, reports.PRICE_BAND_COUNTS_PER_CATEGORY_SQL),
     (jobs.stock_value_per_category, reports.STOCK_VALUE_PER_CATEGORY_SQL),
     (jobs.repair_star, star.REPAIR_STAR_SQL),
+    (jobs.repair_catalog, catalog_load.REPAIR_CATALOG_SQL),
     (jobs.category_rating_totals, reports.CATEGORY_RATING_TOTALS_SQL),
     (jobs.category_stock_over_time, feed.CATEGORY_STOCK_OVER_TIME_SQL),
 ])
@@ -35,6 +36,16 @@ def test_repaired_star_has_no_repeats_and_no_stale_facts(spark, odd_dir):
     assert_same_rows(again.collect(), facts.collect())
 
 
+def test_repaired_catalogue_has_no_violations_and_stays(spark, odd_dir):
+    names = ["catalog_category", "catalog_book", "catalog_book_category"]
+    repaired = catalog_load.repair_catalog(*[read_table(spark, odd_dir, n) for n in names])
+    tables = [repaired[n] for n in names]
+    assert {r.violation for r in checks.check_integrity(*tables).collect()} <= {"too_long"}
+    again = catalog_load.repair_catalog(*tables)
+    for name in names:
+        assert_same_rows(again[name].collect(), repaired[name].collect())
+
+
 def test_known_books_take_the_newest_record(spark):
     rows = spark.sql("""SELECT * FROM VALUES
         (1, 1, 1, timestamp'2026-03-02', 'a', 5.00, 0.00, 'old', 1, 1, 1),
