@@ -1,6 +1,9 @@
 """ARC files of both versions, made up for the tests, converted to WARC and read back."""
 
 import gzip
+import random
+import zlib
+from pathlib import Path
 
 import pytest
 
@@ -48,3 +51,18 @@ def test_equal_payloads_become_revisits(spark):
     assert got["http://a/0"].refers_to == got["http://a/1"].record_id
     assert [got[f"http://a/{i}"].payload_bytes for i in range(5)] == [4, 4, 0, 0, 12]
     assert got["http://a/2"].payload_digest == web_archives.payload_digest(b"")
+
+
+def test_archives_are_compressed_at_a_fast_level(spark):
+    folder, pick = work_folder(spark, "arc-level"), random.Random(1)
+    words = ["".join(pick.choices("abcdefghij", k=pick.randint(2, 9))) for _ in range(2_000)]
+    body = HEAD + " ".join(pick.choices(words, k=60_000)).encode()
+    rows = spark.createDataFrame([(arc(1, [("http://a/", "2020", body)]),)], "record binary")
+    rows.selectExpr("cast(record as string)").coalesce(1).write.text(f"{folder}/arc")
+    web_archives.convert_arc(spark, f"{folder}/arc", f"{folder}/warc")
+    files = [f.read_bytes() for f in Path(folder.removeprefix("file:")).glob("warc/part-*")]
+    written = max(files, key=len)
+    text = gzip.decompress(written)
+    assert body in text
+    size = {level: len(zlib.compress(text, level)) for level in (4, 6)}
+    assert abs(len(written) - size[4]) < abs(len(written) - size[6])
